@@ -33,8 +33,14 @@ _NOISE = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</sty
 _ENTITIES = sorted((name, chr(cp)) for name, cp in html.entities.name2codepoint.items() if name != "amp")
 
 
+# The same map as one SQL literal (characters written as \uXXXX escapes), so
+# building it costs one call into the JVM instead of hundreds.
+_ENTITY_MAP_SQL = "map(" + ", ".join(
+    f"'{name}', '\\u{ord(ch):04x}'" for name, ch in _ENTITIES) + ")"
+
+
 def _entity_map() -> Column:
-    return F.create_map(*[x for name, ch in _ENTITIES for x in (F.lit(name), F.lit(ch))])
+    return F.expr(_ENTITY_MAP_SQL)
 
 _VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"]
@@ -76,6 +82,23 @@ def _decode_bound(text: Column) -> Column:
     return F.when(F.instr(text, "&") > 0, F.replace(decoded, F.lit("&amp;"), F.lit("&"))).otherwise(text)
 
 
+def decode_entities_sql(name: str) -> str:
+    """``decode_entities`` of column ``name`` as SQL text (one call to build)."""
+    ref = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+    def char(num: str) -> str:
+        return f"decode(unhex(lpad(hex(CAST({num} AS BIGINT)), 8, '0')), 'UTF-32')"
+
+    char_of = (f"CASE WHEN r LIKE '#x%' OR r LIKE '#X%' THEN {char('conv(substring(r, 3), 16, 10)')} "
+               f"WHEN r LIKE '#%' THEN {char('substring(r, 2)')} "
+               f"ELSE try_element_at({_ENTITY_MAP_SQL}, r) END")
+    body = (f"CASE WHEN instr(t, '&') > 0 THEN replace(aggregate("
+            f"filter(array_distinct(regexp_extract_all(t, '{ref}', 1)), r -> r != 'amp'), t, "
+            f"(acc, r) -> coalesce(replace(acc, concat('&', r, ';'), {char_of}), acc)), '&amp;', '&') "
+            f"ELSE t END")
+    return f"transform(array(`{name}`), t -> {body})[0]"
+
+
 def strip_tags(inner_html: Column) -> Column:
     return F.regexp_replace(inner_html, r"<[^>]*>", "")
 

@@ -47,77 +47,76 @@ def clean_salary_text(text: Column) -> Column:
     return t
 
 
-def _token(piece: Column) -> Column:
-    """Trim, cut at the first space, delete suffixes, strip dashes, expand k."""
-    t = F.substring_index(F.regexp_replace(piece, _STRIP_RE, ""), " ", 1)
-    for junk in ("pa", "PA", "p.a.", "per", "+", "*", ";"):
-        t = F.replace(t, F.lit(junk), F.lit(""))
-    t = F.btrim(t, F.lit("-"))
-    return F.replace(F.replace(t, F.lit("k"), F.lit("000")), F.lit("K"), F.lit("000"))
-
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _amount(part: Column) -> Column:
-    return F.when(part.rlike(_AMOUNT_RE), part.try_cast("double"))
 
+# The per-piece rules as SQL text over a lambda variable. Backslashes are
+# doubled for the SQL string literal that carries each regular expression.
+_JUNK = ("pa", "PA", "p.a.", "per", "+", "*", ";")
 
-def marker_amounts(cleaned: Column, marker: Column) -> Column:
-    """All amounts that follow ``marker`` in cleaned text, in reading order.
 
-    Range ends found after a '-' come after the pieces, as they are read last.
-    """
-    pieces = F.slice(F.split(cleaned, F.concat(F.lit("\\Q"), marker, F.lit("\\E")), -1), 2, 1 << 30)
-    tokens = F.transform(pieces, _token)
-    firsts = F.transform(tokens, lambda t: _amount(F.substring_index(t, "-", 1)))
-    extras = F.transform(F.filter(tokens, lambda t: F.instr(t, "-") > 0),
-                         lambda t: _amount(_token(F.split_part(t, F.lit("-"), F.lit(2)))))
-    return F.filter(F.concat(firsts, extras), lambda a: a.isNotNull())
+def _token_sql(x: str) -> str:
+    """Trim, cut at the first space, delete suffixes, strip dashes, expand k."""
+    t = f"substring_index(regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', ''), ' ', 1)"
+    for junk in _JUNK:
+        t = f"replace({t}, {_sql_str(junk)}, '')"
+    return f"replace(replace(btrim({t}, '-'), 'k', '000'), 'K', '000')"
 
 
-def markers_literal(markers: Sequence[Marker]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(m.position).alias("position"), F.lit(m.marker).alias("marker"),
-                 F.lit(m.currency).alias("currency"), F.lit(float(m.rate)).alias("rate"))
-        for m in markers
-    ])
+def _amount_sql(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE '^([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)$' THEN try_cast({x} AS DOUBLE) END"
 
 
-def found_amounts(cleaned: Column, markers: Sequence[Marker]) -> Column:
-    """Array of (position, marker, currency, rate, amounts) for markers present in the text.
+def marker_amounts_sql(cleaned: str, marker: str) -> str:
+    """SQL for all amounts after ``marker`` in ``cleaned`` (both SQL expressions), in reading order.
 
-    ``cleaned`` is the output of ``clean_salary_text`` as a column reference.
+    Range ends found after a '-' follow the pieces, as they are read last.
     """
-    present = F.filter(markers_literal(markers), lambda m: F.instr(cleaned, m["marker"]) > 0)
-    return F.transform(present, lambda m: F.struct(
-        m["position"].alias("position"), m["marker"].alias("marker"), m["currency"].alias("currency"),
-        m["rate"].alias("rate"), marker_amounts(cleaned, m["marker"]).alias("amounts")))
+    pieces = f"slice(split({cleaned}, concat('\\\\Q', {marker}, '\\\\E'), -1), 2, 1073741824)"
+    firsts = f"transform(toks, t1 -> {_amount_sql('substring_index(t1, ' + chr(39) + '-' + chr(39) + ', 1)')})"
+    extras = (f"transform(filter(toks, t2 -> instr(t2, '-') > 0), "
+              f"t3 -> {_amount_sql(_token_sql('split_part(t3, ' + chr(39) + '-' + chr(39) + ', 2)'))})")
+    return (f"transform(array(transform({pieces}, p -> {_token_sql('p')})), "
+            f"toks -> filter(concat({firsts}, {extras}), a -> a IS NOT NULL))[0]")
+
+
+def markers_sql(markers: Sequence[Marker]) -> str:
+    return "array(" + ", ".join(
+        f"named_struct('position', {m.position}, 'marker', {_sql_str(m.marker)}, "
+        f"'currency', {_sql_str(m.currency)}, 'rate', CAST({float(m.rate)!r} AS DOUBLE))"
+        for m in markers) + ")"
 
 
-def first_kept(found: Column, lower: float = LOWER_GBP, upper: float = UPPER_GBP) -> Column:
-    """The first marker (position order) keeping any GBP value in the bounds, with those values."""
-    kept = F.transform(found, lambda f: F.struct(
-        f["marker"].alias("marker"), f["currency"].alias("currency"),
-        F.filter(F.transform(f["amounts"], lambda a: a * f["rate"]),
-                 lambda g: (g > F.lit(lower)) & (g <= F.lit(upper))).alias("gbp")))
-    return F.try_element_at(F.filter(kept, lambda k: F.size(k["gbp"]) > 0), F.lit(1))
+def found_amounts_sql(cleaned: str, markers: Sequence[Marker]) -> str:
+    """SQL: (position, marker, currency, rate, amounts) for markers present in ``cleaned``."""
+    return (f"transform(filter({markers_sql(markers)}, m -> instr({cleaned}, m.marker) > 0), "
+            f"m -> named_struct('position', m.position, 'marker', m.marker, 'currency', m.currency, "
+            f"'rate', m.rate, 'amounts', {marker_amounts_sql(cleaned, 'm.marker')}))")
 
 
-def mean_of(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, g: acc + g) / F.size(values)
+def first_kept_sql(found: str, lower: float = LOWER_GBP, upper: float = UPPER_GBP) -> str:
+    """SQL: the first marker keeping any GBP value in the bounds, with those values."""
+    kept = (f"transform({found}, x -> named_struct('marker', x.marker, 'currency', x.currency, "
+            f"'gbp', filter(transform(x.amounts, a -> a * x.rate), "
+            f"g -> g > CAST({lower!r} AS DOUBLE) AND g <= CAST({upper!r} AS DOUBLE))))")
+    return f"try_element_at(filter({kept}, k -> size(k.gbp) > 0), 1)"
 
 
 def with_salary(df: DataFrame, text: str, markers: Sequence[Marker], prefix: str = "",
                 lower: float = LOWER_GBP, upper: float = UPPER_GBP) -> DataFrame:
     """Add ``marker``, ``currency`` and ``salary`` (annual GBP) read from column ``text``.
 
-    Staged so each intermediate (cleaned text, found amounts, winner) is
-    computed once per row and then referenced.
+    Staged so each intermediate (cleaned text, winner) is computed once per
+    row and then referenced; the rules are built as SQL text in one call.
     """
-    clean, found, win = f"_{prefix}clean", f"_{prefix}found", f"_{prefix}win"
+    clean, win = f"_{prefix}clean", f"_{prefix}win"
+    found = found_amounts_sql(f"`{clean}`", markers)
     staged = (df.withColumn(clean, clean_salary_text(F.col(text)))
-              .withColumn(found, F.when(F.col(clean).isNotNull(), found_amounts(F.col(clean), markers)))
-              .withColumn(win, first_kept(F.col(found), lower, upper)))
+              .withColumn(win, F.expr(f"CASE WHEN `{clean}` IS NOT NULL THEN {first_kept_sql(found, lower, upper)} END")))
+    mean = f"aggregate(`{win}`.gbp, CAST(0 AS DOUBLE), (acc, g) -> acc + g) / size(`{win}`.gbp)"
     return (staged.withColumns({
         f"{prefix}marker": F.col(f"{win}.marker"),
         f"{prefix}currency": F.col(f"{win}.currency"),
-        f"{prefix}salary": mean_of(F.col(f"{win}.gbp")),
-    }).drop(clean, found, win))
+        f"{prefix}salary": F.expr(mean),
+    }).drop(clean, win))

@@ -29,6 +29,11 @@ def non_empty(col: Column) -> Column:
     return let(col, lambda v: F.when(v != "", v))
 
 
+def non_empty_sql(sql: str) -> str:
+    """SQL text for ``non_empty`` of the SQL expression ``sql``."""
+    return f"transform(array({sql}), v -> CASE WHEN v != '' THEN v END)[0]"
+
+
 def strip_ws(col: Column) -> Column:
     """Trim Unicode white space at both ends."""
     return F.regexp_replace(col, _OUTER_WS, "")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vacancyscope.functions import html as H
 from vacancyscope.functions.dates import year_from_date_text
 from vacancyscope.functions.salary import with_salary
-from vacancyscope.functions.text import delete_lf, non_empty, strip_ws
+from vacancyscope.functions.text import delete_lf, non_empty, non_empty_sql, strip_ws
 from vacancyscope.sources.tables import Marker
 
 # A file is an advert when its name starts with three word characters (Unicode
@@ -117,14 +117,14 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
         raw["role4"] = H.value_attribute(F.col("_attrs_p"))
     # Tag snippets -> plain text (attribute values carry no tags).
     df = _stage(df, {f"_raw_{k}": (v if k in ("role3", "role4") else H.strip_tags(v)) for k, v in raw.items()})
-    df = _stage(df, {f"_txt_{k}": H.decode_entities(F.col(f"_raw_{k}")) for k in raw})
+    df = _stage(df, {f"_txt_{k}": F.expr(H.decode_entities_sql(f"_raw_{k}")) for k in raw})
 
     def txt(k: str) -> Column:
         return F.col(f"_txt_{k}")
 
     def first_non_empty(key: str, n: int) -> Column:
-        vals = [non_empty(txt(f"{key}{i}")) for i in range(n)]
-        return F.coalesce(*vals) if n > 1 else vals[0]
+        vals = [non_empty_sql(f"`_txt_{key}{i}`") for i in range(n)]
+        return F.expr(f"coalesce({', '.join(vals)})" if n > 1 else vals[0])
 
     out = {}
     if "job_title" in want:
@@ -142,9 +142,9 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
     if "salary_text" in want:
         out["salary_text"] = non_empty(first_non_empty("sal", len(SALARY_LABELS)))
     if "role" in want:
-        rule1 = non_empty(delete_lf(txt("role1")))
-        rules = [rule1] + [non_empty(txt(r)) for r in ("role2", "role3", "role4")]
-        out["role"] = non_empty(F.lower(delete_lf(F.coalesce(*rules))))
+        rules = [non_empty_sql("replace(`_txt_role1`, '\\n', '')")] + [
+            non_empty_sql(f"`_txt_{r}`") for r in ("role2", "role3", "role4")]
+        out["role"] = F.expr(non_empty_sql(f"lower(replace(coalesce({', '.join(rules)}), '\\n', ''))"))
     df = _stage(df, out)
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 

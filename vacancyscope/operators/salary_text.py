@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancyscope.functions.salary import (LOWER_GBP, UPPER_GBP, clean_salary_text, found_amounts,
+from vacancyscope.functions.salary import (LOWER_GBP, UPPER_GBP, clean_salary_text, found_amounts_sql,
                                            with_salary)
 from vacancyscope.functions.text import strip_ws
 from vacancyscope.operators.extract import extract_salary_text
@@ -18,7 +18,7 @@ def salary_amounts(salary_texts: DataFrame, markers: Sequence[Marker]) -> DataFr
     """One row per amount found after each marker, before conversion and bounds."""
     cleaned = salary_texts.where(F.col("salary_text").isNotNull()).select(
         "file_path", clean_salary_text(F.col("salary_text")).alias("cleaned"))
-    found = cleaned.select("file_path", F.explode(found_amounts(F.col("cleaned"), markers)).alias("f"))
+    found = cleaned.select("file_path", F.explode(F.expr(found_amounts_sql("cleaned", markers))).alias("f"))
     return found.select("file_path", F.col("f.position").alias("position"),
                         F.col("f.marker").alias("marker"), F.col("f.currency").alias("currency"),
                         F.col("f.rate").alias("rate"), F.explode("f.amounts").alias("amount"))

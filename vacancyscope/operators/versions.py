@@ -20,18 +20,37 @@ VERSION_FIELDS = ["job_title", "date_text", "year", "salary", "role", "organisat
 LATEST_COLUMNS = ["filename", "file_path"] + VERSION_FIELDS + ["n_files", "first_seen", "last_seen"]
 
 
-def latest_advert_versions(parsed: DataFrame) -> DataFrame:
-    """Per advert, the row of its newest file (ties: greatest path) and its file counts.
+def version_partials(parsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable per-advert partial state: newest version, file count, first and last save.
 
-    ``parsed`` is ``parse_adverts`` output carrying ``modified_at``.
+    ``parsed`` is ``parse_adverts`` output carrying ``modified_at``. The newest
+    version is the max of a struct led by (modified_at, file_path), so
+    partials from any split of the files combine with ``merge_partials`` to
+    the same result, whatever the order in which files were read.
     """
     newest = F.max(F.struct("modified_at", "file_path", *VERSION_FIELDS)).alias("v")
     return (parsed.where(F.col("is_advert"))
-            .groupBy("filename")
+            .groupBy(*by, "filename")
             .agg(newest, F.count(F.lit(1)).alias("n_files"),
-                 F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen"))
-            .select("filename", "v.file_path", *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS],
-                    "n_files", "first_seen", "last_seen"))
+                 F.min("modified_at").alias("first_seen"), F.max("modified_at").alias("last_seen")))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial states of the same adverts (from batches, folders or epochs)."""
+    return partials.groupBy("filename").agg(
+        F.max("v").alias("v"), F.sum("n_files").cast("long").alias("n_files"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def finish_versions(state: DataFrame) -> DataFrame:
+    """Flatten a per-advert state into the latest-versions listings layout."""
+    return state.select("filename", "v.file_path", *[F.col(f"v.{f}").alias(f) for f in VERSION_FIELDS],
+                        F.col("n_files").cast("long").alias("n_files"), "first_seen", "last_seen")
+
+
+def latest_advert_versions(parsed: DataFrame) -> DataFrame:
+    """Per advert, the row of its newest file (ties: greatest path) and its file counts."""
+    return finish_versions(version_partials(parsed))
 
 
 def _null_safe_differs(a: Column, b: Column) -> Column:
@@ -113,7 +132,8 @@ def validation_reasons(files: DataFrame) -> DataFrame:
     content = F.col("content")
     length = F.length(content)
     raw_text = content.cast("string")
-    text = decode_page(content)
+    files = files.withColumn("_text", decode_page(content))
+    text = F.col("_text")
     reasons = F.array_compact(F.array(
         F.when(~is_advert(F.col("file_name")), F.lit("not_advert")),
         F.when(length == 0, F.lit("empty")),
