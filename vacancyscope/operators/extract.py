@@ -61,6 +61,8 @@ def spread(files: DataFrame) -> DataFrame:
     table stored as a handful of big row groups would otherwise be parsed by
     a handful of tasks.
     """
+    if files.isStreaming:
+        return files
     slots = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < slots:
         return files.repartition(slots)

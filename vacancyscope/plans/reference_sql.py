@@ -414,4 +414,5 @@ def all_queries() -> dict[str, str]:
         "snapshot_profile": SNAPSHOT_PROFILE,
         "flag_advert_files": FLAG_ADVERT_FILES,
         "exact_duplicate_pages": EXACT_DUPLICATE_PAGES,
+        "stream_first_seen": STREAM_FIRST_SEEN,
     }
