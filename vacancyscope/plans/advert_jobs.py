@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.operators import classify, extract, salary_text, trends, versions
+from vacancyscope.operators import classify, extract, salary_text, similarity, trends, versions
 from vacancyscope.plans import listing_jobs
 from vacancyscope.sources.tables import advert_files, read_markers, read_terms
 
@@ -158,3 +158,11 @@ def yearly_share_of_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship summary over the newest version of every saved advert."""
     latest = latest_versions(spark, data_dir)
     return trends.yearly_share(classify.drop_untitled(latest), read_terms(spark, data_dir))
+
+
+def near_duplicate_adverts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of different adverts whose newest pages carry almost the same text."""
+    chosen = latest_versions(spark, data_dir).select("file_path")
+    pages = (advert_files(spark, data_dir).join(chosen, on="file_path", how="left_semi")
+             .select(F.col("file_name").alias("filename"), extract.decode_page(F.col("content")).alias("text")))
+    return similarity.near_duplicate_pairs(similarity.shingle_sets(pages), threshold=threshold)
