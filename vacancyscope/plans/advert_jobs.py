@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.operators import classify, extract, salary_text, similarity, trends, versions
+from vacancyscope.operators import classify, extract, learn, salary_text, similarity, trends, versions
 from vacancyscope.plans import listing_jobs
 from vacancyscope.sources.tables import advert_files, read_markers, read_terms
 
@@ -166,3 +166,41 @@ def near_duplicate_adverts(spark: SparkSession, data_dir: str, threshold: float
     pages = (advert_files(spark, data_dir).join(chosen, on="file_path", how="left_semi")
              .select(F.col("file_name").alias("filename"), extract.decode_page(F.col("content")).alias("text")))
     return similarity.near_duplicate_pairs(similarity.shingle_sets(pages), threshold=threshold)
+
+
+# -------------------------------------------------------------- models
+
+def role_model(spark: SparkSession, data_dir: str) -> learn.ClassifierReport:
+    latest = latest_versions(spark, data_dir)
+    return learn.role_classifier(latest.where(F.col("job_title").isNotNull()))
+
+
+def role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted job family for adverts whose page gave none."""
+    return role_model(spark, data_dir).predictions
+
+
+def role_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the job-family model beside the majority-role baseline."""
+    r = role_model(spark, data_dir)
+    return spark.createDataFrame(
+        [(r.held_out_accuracy, r.baseline_accuracy, r.n_train, r.n_held_out)],
+        "held_out_accuracy double, baseline_accuracy double, n_train long, n_held_out long")
+
+
+def salary_model(spark: SparkSession, data_dir: str) -> learn.RegressorReport:
+    latest = latest_versions(spark, data_dir)
+    return learn.salary_regressor(latest.where(F.col("job_title").isNotNull() & F.col("year").isNotNull()))
+
+
+def salary_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated annual salary for adverts without one."""
+    return salary_model(spark, data_dir).predictions
+
+
+def salary_regressor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out median relative error of the salary model beside the yearly-median baseline."""
+    r = salary_model(spark, data_dir)
+    return spark.createDataFrame(
+        [(r.held_out_median_relative_error, r.baseline_median_relative_error, r.n_train, r.n_held_out)],
+        "median_relative_error double, baseline_median_relative_error double, n_train long, n_held_out long")

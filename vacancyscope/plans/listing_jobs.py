@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.dates import parse_placed_on
-from vacancyscope.operators import classify, employers, salaries, snapshots, titles, trends
+from vacancyscope.operators import classify, employers, learn, salaries, snapshots, titles, trends
 from vacancyscope.operators.ordering import with_positions
 from vacancyscope.sources import snapshots as snap
 from vacancyscope.sources.tables import listing_rows, read_terms
@@ -304,3 +304,8 @@ def merge_all_snapshots_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = complete.where(F.col("filename").isNotNull() & F.col("job_title").isNotNull()
                               & F.col("year").isNotNull())
     return snapshots.merge_all_snapshots(complete)
+
+
+def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title families found by clustering the words of every stored title."""
+    return learn.title_clusters(typed(spark, data_dir))
