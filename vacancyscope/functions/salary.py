@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancyscope.operators.staging import fence
 from vacancyscope.sources.tables import Marker
 
 LOWER_GBP = 12000.0
@@ -110,13 +111,16 @@ def with_salary(df: DataFrame, text: str, markers: Sequence[Marker], prefix: str
     Staged so each intermediate (cleaned text, winner) is computed once per
     row and then referenced; the rules are built as SQL text in one call.
     """
-    clean, win = f"_{prefix}clean", f"_{prefix}win"
-    found = found_amounts_sql(f"`{clean}`", markers)
+    clean, res = f"_{prefix}clean", f"_{prefix}salary_struct"
+    found = found_amounts_sql("c", markers)
+    result = (f"transform(array(`{clean}`), c -> transform(array(CASE WHEN c IS NOT NULL THEN "
+              f"{first_kept_sql(found, lower, upper)} END), w -> named_struct("
+              f"'marker', w.marker, 'currency', w.currency, "
+              f"'salary', aggregate(w.gbp, CAST(0 AS DOUBLE), (acc, g) -> acc + g) / size(w.gbp)))[0])[0]")
     staged = (df.withColumn(clean, clean_salary_text(F.col(text)))
-              .withColumn(win, F.expr(f"CASE WHEN `{clean}` IS NOT NULL THEN {first_kept_sql(found, lower, upper)} END")))
-    mean = f"aggregate(`{win}`.gbp, CAST(0 AS DOUBLE), (acc, g) -> acc + g) / size(`{win}`.gbp)"
-    return (staged.withColumns({
-        f"{prefix}marker": F.col(f"{win}.marker"),
-        f"{prefix}currency": F.col(f"{win}.currency"),
-        f"{prefix}salary": F.expr(mean),
-    }).drop(clean, win))
+              .withColumn(res, F.expr(result)))
+    return fence(staged.withColumns({
+        f"{prefix}marker": F.col(f"{res}.marker"),
+        f"{prefix}currency": F.col(f"{res}.currency"),
+        f"{prefix}salary": F.col(f"{res}.salary"),
+    }).drop(clean, res))

@@ -18,6 +18,7 @@ from vacancyscope.functions import html as H
 from vacancyscope.functions.dates import year_from_date_text
 from vacancyscope.functions.salary import with_salary
 from vacancyscope.functions.text import delete_lf, non_empty, non_empty_sql, strip_ws
+from vacancyscope.operators.staging import fence
 from vacancyscope.sources.tables import Marker
 
 # A file is an advert when its name starts with three word characters (Unicode
@@ -148,7 +149,7 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
             non_empty_sql(f"`_txt_{r}`") for r in ("role2", "role3", "role4")]
         out["role"] = F.expr(non_empty_sql(f"lower(replace(coalesce({', '.join(rules)}), '\\n', ''))"))
     df = _stage(df, out)
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+    return fence(df.drop(*[c for c in df.columns if c.startswith("_")]))
 
 
 def _adverts_with_page(files: DataFrame) -> DataFrame:
@@ -201,11 +202,13 @@ PARSED_COLUMNS = ["file_path", "filename", "is_advert", "job_title", "date_text"
                   "role", "organisation", "location"]
 
 
-def parse_adverts(files: DataFrame, markers: Sequence[Marker], keep: Sequence[str] = ()) -> DataFrame:
+def parse_adverts(files: DataFrame, markers: Sequence[Marker], keep: Sequence[str] = (),
+                  with_currency: bool = False) -> DataFrame:
     """One listings row per saved file; non-advert files keep only their name.
 
     ``keep`` names extra input columns to carry along (e.g. ``crawl``,
-    ``modified_at``) for jobs that need them.
+    ``modified_at``) for jobs that need them; ``with_currency`` also keeps the
+    salary marker and currency that decided each salary.
     """
     flag = is_advert(F.col("file_name"))
     staged = spread(files).select(
@@ -214,4 +217,5 @@ def parse_adverts(files: DataFrame, markers: Sequence[Marker], keep: Sequence[st
     fields = extract_fields(staged).drop("page")
     with_year = fields.withColumn("year", year_from_date_text(F.col("date_text")))
     priced = with_salary(with_year, "salary_text", markers)
-    return priced.select(*PARSED_COLUMNS, *keep)
+    extra = ["marker", "currency"] if with_currency else []
+    return priced.select(*PARSED_COLUMNS, *extra, *keep)

@@ -56,9 +56,12 @@ def unparsed_salary_texts(normalised: DataFrame, names: DataFrame) -> DataFrame:
                                            F.count_distinct("filename").alias("n_adverts"))
 
 
-def salary_currency_mix(parsed: DataFrame, normalised: DataFrame) -> DataFrame:
-    """Per (year, currency): files whose salary that currency decided, and their mean."""
-    return (parsed.where(F.col("salary").isNotNull()).select("file_path", "year", "salary")
-            .join(normalised.select("file_path", "currency"), on="file_path", how="left")
+def salary_currency_mix(parsed: DataFrame) -> DataFrame:
+    """Per (year, currency): files whose salary that currency decided, and their mean.
+
+    ``parsed`` is ``parse_adverts(..., with_currency=True)`` output, so the
+    currency comes from the same pass that computed the salary.
+    """
+    return (parsed.where(F.col("salary").isNotNull())
             .groupBy("year", "currency")
             .agg(F.count(F.lit(1)).alias("n_files"), F.avg("salary").alias("mean_salary")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vacancyscope.functions.dates import parse_placed_on, utc_date
 from vacancyscope.functions.html import page_text
-from vacancyscope.operators.extract import decode_page, is_advert
+from vacancyscope.operators.extract import decode_page, is_advert, spread
 
 VERSION_FIELDS = ["job_title", "date_text", "year", "salary", "role", "organisation", "location"]
 LATEST_COLUMNS = ["filename", "file_path"] + VERSION_FIELDS + ["n_files", "first_seen", "last_seen"]
@@ -132,7 +132,7 @@ def validation_reasons(files: DataFrame) -> DataFrame:
     content = F.col("content")
     length = F.length(content)
     raw_text = content.cast("string")
-    files = files.withColumn("_text", decode_page(content))
+    files = spread(files).withColumn("_text", decode_page(content))
     text = F.col("_text")
     reasons = F.array_compact(F.array(
         F.when(~is_advert(F.col("file_name")), F.lit("not_advert")),
@@ -181,7 +181,7 @@ def exact_duplicate_pages(files: DataFrame) -> DataFrame:
     shuffle moves 40-byte keys, not pages; the hash is pre-aggregated map-side
     so a template copied a million times is one partial row per task.
     """
-    return (files.where(F.col("size_bytes") > 0)
+    return (spread(files).where(F.col("size_bytes") > 0)
             .select("file_path", "file_name", F.sha2(F.col("content"), 256).alias("sha"),
                     F.length("content").cast("long").alias("size_bytes"))
             .groupBy("sha", "size_bytes")

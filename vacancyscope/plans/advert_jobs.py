@@ -115,7 +115,9 @@ def unparsed_salary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_text.salary_currency_mix(parsed(spark, data_dir), normalise_salary(spark, data_dir))
+    files = advert_files(spark, data_dir)
+    rows = extract.parse_adverts(files, read_markers(spark, data_dir), with_currency=True)
+    return salary_text.salary_currency_mix(rows)
 
 
 def salary_texts_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
