@@ -199,7 +199,8 @@ def salary_iqr_mean(spark: SparkSession, data_dir: str, cohort: str = "matches")
 
 
 def salary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salaries.salary_comparison(matched(spark, data_dir), titled(spark, data_dir))
+    terms = read_terms(spark, data_dir)
+    return salaries.salary_comparison(titled(spark, data_dir), classify.matches(terms))
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

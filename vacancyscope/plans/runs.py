@@ -98,7 +98,7 @@ def analyse_listings(spark: SparkSession, data_dir: str, out_dir: str,
         F.count_if(F.col("job_title").isNotNull()).alias("n_titled"),
         F.count_if(F.col("job_title").isNotNull() & F.col("year").isNotNull()).alias("n_with_year"),
         F.count_if(F.col("job_title").isNotNull() & classify.matches(terms)).alias("n_matched"))
-    return AnalysisRun(label, summary_back, salaries.salary_comparison(matched, titled),
+    return AnalysisRun(label, summary_back, salaries.salary_comparison(titled, classify.matches(terms)),
                        trends.date_histogram(dated, terms), stage, paths)
 
 
