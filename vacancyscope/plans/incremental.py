@@ -94,7 +94,7 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def incremental_listings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                                folders_per_commit: int = 12) -> DataFrame:
+                                folders_per_commit: int = 24) -> DataFrame:
     """Build the keyed table folder by folder, stopping halfway and restarting.
 
     The first pass commits half of the folder groups and stops, the second
