@@ -6,8 +6,8 @@ similarity 1, and the group is represented by one set in the rest of the
 job, so a text copied thousands of times never builds a huge LSH bucket.
 Distinct sets get a one-permutation MinHash signature: each shingle hash
 falls in one of ``bands * rows`` bins and the signature is the minimum per
-bin, computed as a grouped aggregate over the exploded shingles (no per-row
-loops over hash functions). Sets that agree on all bins of some band become
+bin, computed inside each row by sorting the hashes by (bin, hash) and
+keeping the first of each bin, so no shingle is ever shuffled. Sets that agree on all bins of some band become
 candidates, and every candidate's Jaccard similarity is computed exactly
 from the two shingle arrays. Only
 pairs at or above ``threshold`` are kept, then expanded back to adverts.
@@ -23,19 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.html import strip_tags
+from vacancyscope.session import checkpoint_root
 
 WORD_RE = r"[\p{L}\p{Nd}]+"
 
 
 def shingle_sets(docs: DataFrame, text: str = "text", key: str = "filename", size: int = 5) -> DataFrame:
-    """(key, shingles): distinct hashed runs of ``size`` consecutive words, sorted."""
+    """(key, shingles): distinct hashed runs of ``size`` consecutive words, sorted.
+
+    Each word is hashed once; a shingle's hash combines the hashes of its
+    words, so no shingle text is ever built. The result is checkpointed to
+    the shared checkpoint folder: the pair search reads it several times.
+    """
     words = F.regexp_extract_all(F.lower(strip_tags(F.col(text))), F.lit(WORD_RE), 0)
-    staged = docs.select(key, words.alias("w"))
-    n = F.size("w") - (size - 1)
-    shingles = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                           lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i, size))))
-    return (staged.where(F.size("w") >= size)
+    hashed = docs.select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("wh"))
+    wh = F.col("wh")
+    n = F.size(wh) - (size - 1)
+    shingles = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                           lambda i: F.xxhash64(*[wh[i + k] for k in range(size)]))
+    sets = (hashed.where(F.size(wh) >= size)
             .select(key, F.array_sort(F.array_distinct(shingles)).alias("shingles")))
+    checkpoint_root(docs.sparkSession)
+    return sets.checkpoint()
 
 
 def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: float = 0.8,
@@ -53,11 +62,13 @@ def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: floa
                     F.lit(1.0).alias("similarity")))
 
     bins = bands * rows
-    mins = (distinct_sets.select("set_id", F.explode("shingles").alias("h"))
-            .groupBy("set_id", F.pmod(F.col("h"), F.lit(bins)).alias("bin"))
-            .agg(F.min("h").alias("m")))
-    band_keys = (mins.groupBy("set_id", (F.col("bin") / rows).cast("int").alias("band"))
-                 .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("bucket")))
+    by_bin = distinct_sets.select("set_id", F.array_sort(F.transform("shingles", lambda h: F.struct(
+        F.pmod(h, F.lit(bins)).cast("int").alias("bin"), h.alias("m")))).alias("sorted"))
+    first_of_bin = F.filter("sorted", lambda x, i: (i == 0) | (x["bin"] != F.col("sorted")[i - 1]["bin"]))
+    signed = by_bin.select("set_id", first_of_bin.alias("sig"))
+    band_keys = signed.select("set_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(F.filter("sig", lambda x: (x["bin"] / rows).cast("int") == b)))).alias("band", "bucket"))
     candidates = (band_keys.alias("x").join(band_keys.alias("y"), ["band", "bucket"])
                   .where(F.col("x.set_id") < F.col("y.set_id"))
                   .select(F.col("x.set_id").alias("sa"), F.col("y.set_id").alias("sb"))
