@@ -54,8 +54,3 @@ def flag_any_term(df: DataFrame, include: Sequence[str]) -> DataFrame:
 def select_matches(df: DataFrame, terms: SearchTerms) -> DataFrame:
     """Rows whose title has an include stem and no exclude stem."""
     return df.where(matches(terms))
-
-
-def with_match(df: DataFrame, terms: SearchTerms, name: str = "is_match") -> DataFrame:
-    """Add the match predicate as a column, for counting both cohorts in one pass."""
-    return df.withColumn(name, matches(terms))

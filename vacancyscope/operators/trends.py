@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyscope.operators.classify import stem_column, stem_hit
+from vacancyscope.operators.classify import matches, stem_hit
 from vacancyscope.sources.tables import SearchTerms
-from vacancyscope.operators.classify import matches
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -195,7 +194,3 @@ def date_histogram(dated_titled: DataFrame, terms: SearchTerms, bin_days: int =
             .select(F.explode(F.array(F.lit("all"), F.lit("matches"))).alias("cohort"), "bin"))
     return (grid.join(counts, on=["cohort", "bin"], how="left").fillna(0, subset=["n"])
             .select("cohort", "bin", F.col("n").cast("long")))
-
-
-def flag_columns(include: Sequence[str]) -> list[str]:
-    return [stem_column(s) for s in include]

@@ -26,7 +26,6 @@ MISSING_TOKENS = [
 
 LISTING_FIELDS = ["filename", "job_title", "date_text", "year", "salary", "role",
                   "organisation", "location"]
-TEXT_FIELDS = ["filename", "job_title", "date_text", "role", "organisation", "location"]
 
 # CSV header of a listings file, in column order, and our column for each.
 CSV_HEADER = ["filename", "job title", "date", "year", "salary", "role", "organisation", "location"]
@@ -142,11 +141,6 @@ def latest_snapshot(typed: DataFrame) -> DataFrame:
             .select(cols))
 
 
-def snapshot_rows(typed: DataFrame, source_file: str) -> DataFrame:
-    """Typed rows of one named snapshot file."""
-    return typed.where(F.col("source_file") == source_file)
-
-
 # ---------------------------------------------------------------- CSV I/O
 
 _CSV_WRITE_OPTIONS = {
