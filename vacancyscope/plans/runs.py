@@ -111,8 +111,9 @@ def employers_indicator(spark: SparkSession, data_dir: str, out_dir: str | None
     """Distinct institutions with research-software adverts per year, written as a table."""
     out = (out_dir or work_dir(spark, "indicators")).rstrip("/")
     result = employers.employers_by_year(listing_jobs.matched(spark, data_dir))
-    _write_csv(result.orderBy("year"), f"{out}/institutions_per_year.csv")
-    return result
+    path = _write_csv(result.orderBy("year"), f"{out}/institutions_per_year.csv")
+    return (spark.read.options(header="true", quote='"', escape='"')
+            .schema("year int, n_employers long").csv(path))
 
 
 # --------------------------------------------------------------- merge
