@@ -6,6 +6,7 @@ file per crawl folder, delivered newest folder first, one file per batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -92,6 +93,7 @@ def test_weekly_postings_counts_each_advert_once(spark, arrivals):
     paths2 = ingest.StreamPaths(f"{work}/ckpt2", f"{work}/out2")
     ingest.weekly_postings_ingest(ingest.advert_file_stream(spark, stream_dir), paths2, lateness="0 days")
     weeks = ingest.weekly_table(spark, paths2.output).collect()
+    assert weeks
     assert all(w.week_start.weekday() == 0 for w in weeks)
     assert all(w.n_adverts >= 1 for w in weeks)
 
@@ -109,3 +111,31 @@ def test_incremental_upsert_with_stops(spark, small):
     got = incremental.read_table(spark, table)
     want = versions.latest_advert_versions(extract.parse_adverts(files, markers, keep=("modified_at",)))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def _dated_page(name: str, day: str):
+    # A made-up minimal advert page carrying only a placed-on date.
+    html = f"<h1>{name}</h1><table><tr><td>Placed on:</td><td>{day}</td></tr></table>".encode()
+    when = dt.datetime(2020, 6, 1, tzinfo=dt.timezone.utc)
+    return (f"/c/crawl_2020-06/w0/{name}", name, "crawl_2020-06", when, len(html), bytearray(html))
+
+
+def _arrive(spark, rows, work: str, name: str) -> None:
+    """Write ``rows`` as one Parquet file and link it into the watched table folder."""
+    spark.createDataFrame(rows, ingest.ADVERT_FILES_SCHEMA).coalesce(1).write.parquet(f"{work}/{name}")
+    os.makedirs(f"{work}/in/advert_files.parquet", exist_ok=True)
+    for part in os.listdir(f"{work}/{name}"):
+        if part.endswith(".parquet"):
+            os.link(f"{work}/{name}/{part}", f"{work}/in/advert_files.parquet/{name}-{part}")
+
+
+def test_weekly_postings_drops_files_for_closed_weeks(spark):
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    _arrive(spark, [_dated_page("AAA101", "2020-01-07"), _dated_page("AAA102", "2020-03-10")], work, "b1")
+    paths = ingest.StreamPaths(f"{work}/ckpt", f"{work}/out")
+    ingest.weekly_postings_ingest(ingest.advert_file_stream(spark, f"{work}/in"), paths, lateness="7 days")
+    # Arrives after the week of 6 January has closed: dropped. The March week stays open.
+    _arrive(spark, [_dated_page("AAA103", "2020-01-08"), _dated_page("AAA104", "2020-03-11")], work, "b2")
+    ingest.weekly_postings_ingest(ingest.advert_file_stream(spark, f"{work}/in"), paths, lateness="7 days")
+    weeks = {r.week_start: r.n_adverts for r in ingest.weekly_table(spark, paths.output).collect()}
+    assert weeks == {dt.date(2020, 1, 6): 1}
