@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from vacancyscope.llm.stages import table, written
 
 #: Bytes whose fingerprint picks a window's anchor.
 ANCHOR_BYTES = 32
+#: Segments around one anchor that are compared in one transform.
+LARGEST_GROUP = 10_000
 _BYTE_MARKS = stir(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FOUND = "doc_id long, start int, end int, anchor long, window long"
 
@@ -73,36 +76,84 @@ def _compare(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, n
     return owner, suffix - np.append(0, ends)[owner], suffix != earliest
 
 
+def _comparable(pieces: list[bytes], anchor: np.ndarray, whole: np.ndarray, width: int
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """First and last offset at which a window of each piece can have an equal in another piece.
+
+    A window reaches ``side`` bytes or more beyond its anchor to the left or to the right. So a
+    piece of a group that is ``whole`` here only counts on a side where another shares those bytes.
+    """
+    side = (width - ANCHOR_BYTES) // 2
+    marks, ends = _marks(pieces)
+    cores, beyond = fingerprints(marks, (ANCHOR_BYTES, ANCHOR_BYTES + side))
+    begins = np.append(0, ends[:-1])
+    owner = np.repeat(np.arange(len(pieces)), ends - begins)[:len(cores)]
+    hits = np.flatnonzero(cores.view(np.int64) == anchor[owner])
+    at = hits[np.unique(owner[hits], return_index=True)[1]]
+
+    def shared(position: np.ndarray) -> np.ndarray:
+        inside = np.flatnonzero((position >= begins) & (position + ANCHOR_BYTES + side <= ends))
+        keys = stir(beyond[position[inside]] ^ stir(anchor[inside].view(np.uint64)))
+        _, which, often = np.unique(keys, return_inverse=True, return_counts=True)
+        found = ~whole
+        found[inside] |= often[which] > 1
+        return found
+    left, right = shared(at - side), shared(at)
+    last = ends - begins - width
+    first = np.where(left, 0, np.maximum(0, at - begins - (width - ANCHOR_BYTES - side)))
+    return first, np.where(right, last, np.where(left, np.minimum(last, at - begins - side), -1))
+
+
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where the group changes or one group fills a whole batch."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows])
+        change = np.flatnonzero(np.diff(rows["group"].to_numpy()))
+        cut = int(change[-1]) + 1 if len(change) else rows.num_rows if rows.num_rows >= LARGEST_GROUP else 0
+        if cut:
+            yield rows[:cut]
+        rest = rows[cut:]
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
 def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
     """Repeated spans within each collection, and single windows that others may still repeat."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("start", "ascending")], null_placement="at_start")
+        rows = rows.take(order).combine_chunks()
+        pieces, start, anchor = rows["piece"].to_pylist(), rows["start"].to_numpy(), rows["anchor"].to_numpy()
+        _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
+        whole = size[group] >= rows["branches"].to_numpy()
+        first, last = _comparable(pieces, anchor, whole, width)
+        kept = np.flatnonzero(last >= first)
+        pieces = [pieces[i][a:b + width] for i, a, b in zip(kept, first[kept], last[kept])]
+        doc, start, anchor, whole = kept, (start + first)[kept], anchor[kept], whole[kept]
+
+        owner, offset, later = _compare(pieces, width)
+        gone, left = np.flatnonzero(later), np.flatnonzero(~later & ~whole[owner])
+        new = np.ones(len(gone), bool)
+        new[1:] = (owner[gone][1:] != owner[gone][:-1]) | (offset[gone][1:] != offset[gone][:-1] + 1)
+        head = np.flatnonzero(new)
+        run = np.diff(np.append(head, len(gone)))
+        found = np.concatenate([gone[head], left])
+        begin = start[owner[found]] + offset[found]
+        length = np.concatenate([run, np.ones(len(left), np.int64)]) + width - 1
+        marks, ends = _marks(pieces)
+        window = fingerprints(marks, (width,))[0].view(np.int64)[(np.append(0, ends)[owner] + offset)[left]]
+        return pa.RecordBatch.from_arrays(
+            [rows["doc_id"].combine_chunks().take(pa.array(doc[owner[found]])), pa.array(begin.astype(np.int32)),
+             pa.array((begin + length).astype(np.int32)), pa.array(anchor[owner[found]]),
+             pa.array(np.concatenate([np.zeros(len(head), np.int64), window]), mask=np.arange(len(found)) < len(head))],
+            names=["doc_id", "start", "end", "anchor", "window"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = batch["piece"].to_pylist()
-            if not pieces:
-                continue
-            start, anchor = batch["start"].to_numpy(), batch["anchor"].to_numpy()
-            owner, offset, later = _compare(pieces, width)
-            _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
-            split = size[group] < batch["branches"].to_numpy()
-            gone, left = np.flatnonzero(later), np.flatnonzero(~later & split[owner])
-            new = np.ones(len(gone), bool)
-            new[1:] = (owner[gone][1:] != owner[gone][:-1]) | (offset[gone][1:] != offset[gone][:-1] + 1)
-            head = np.flatnonzero(new)
-            run = np.diff(np.append(head, len(gone)))
-            first = np.concatenate([gone[head], left])
-            begin = start[owner[first]] + offset[first]
-            length = np.concatenate([run, np.ones(len(left), np.int64)]) + width - 1
-            marks, ends = _marks(pieces)
-            window = fingerprints(marks, (width,))[0].view(np.int64)
-            at = (np.append(0, ends)[owner] + offset)[left]
-            settled = np.arange(len(first)) < len(head)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owner[first])), pa.array(begin.astype(np.int32)),
-                 pa.array((begin + length).astype(np.int32)), pa.array(anchor[owner[first]]),
-                 pa.array(np.concatenate([np.zeros(len(head), np.int64), window[at]]), mask=settled)],
-                names=["doc_id", "start", "end", "anchor", "window"])
-    together = segments.hint("rebalance", F.col("anchor")).sortWithinPartitions("anchor", "doc_id", "start")
-    return together.mapInArrow(scan, _FOUND)
+        yield from map(compare, _by_group(batches))
+    part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("branches") / LARGEST_GROUP))
+    grouped = segments.withColumn("group", F.xxhash64("anchor", part)).repartition("group")
+    return grouped.sortWithinPartitions("group").mapInArrow(scan, _FOUND)
 
 
 def repeated_byte_spans(docs: DataFrame, width: int = 100) -> DataFrame:
