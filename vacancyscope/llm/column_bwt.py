@@ -29,7 +29,7 @@ def build(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     codes = (codes + 1).astype(np.uint8 if len(symbols) < 255 else np.uint16)
     lengths = np.diff(np.append(0, ends))
     suffix, before = ends.astype(np.int32), np.zeros(count, codes.dtype)
-    common, at = np.zeros(count, np.int32), np.arange(count)
+    common, at = np.zeros(count, np.int16 if lengths.max(initial=0) < 1 << 15 else np.int32), np.arange(count)
     owner = np.repeat(np.arange(count), lengths)
     for r in range(1, int(lengths.max(initial=0)) + 1):
         texts = np.flatnonzero(lengths >= r)
@@ -44,7 +44,7 @@ def build(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         shares_above = (rank > 0) & (before[above] == before[here])
         shares_below = (rank + 1 < len(order)) & (before[below] == before[here])
         up, down = np.flatnonzero(shares_above), np.flatnonzero(shares_below)
-        with_above = np.zeros(len(rank), np.int32)
+        with_above = np.zeros(len(rank), common.dtype)
         with_above[up] = 1 + _range_min(common, above[up] + 1, here[up])
         with_below = 1 + _range_min(common, here[down] + 1, below[down])
 

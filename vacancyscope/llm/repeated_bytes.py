@@ -37,6 +37,8 @@ from vacancyscope.llm.stages import table, written
 ANCHOR_BYTES = 32
 #: Segments around one anchor that are compared in one transform.
 LARGEST_GROUP = 10_000
+#: Segments in one transform; few enough for its columns to stay in a processor's cache.
+COLLECTION = 1000
 _BYTE_MARKS = stir(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FOUND = "doc_id long, start int, end int, anchor long, window long"
 
@@ -105,18 +107,17 @@ def _comparable(pieces: list[bytes], anchor: np.ndarray, whole: np.ndarray, widt
 
 
 def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows, cut only where the group changes or one group fills a whole batch."""
-    rest = None
+    """The same rows in collections of ``COLLECTION`` or a little more, cut only between groups."""
+    rest: list[pa.Table] = []
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if rest is None else pa.concat_tables([rest, rows])
-        change = np.flatnonzero(np.diff(rows["group"].to_numpy()))
-        cut = int(change[-1]) + 1 if len(change) else rows.num_rows if rows.num_rows >= LARGEST_GROUP else 0
-        if cut:
-            yield rows[:cut]
-        rest = rows[cut:]
-    if rest is not None and rest.num_rows:
-        yield rest
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        ends = np.flatnonzero(np.diff(rows["group"].to_numpy())) + 1
+        at = 0
+        while len(further := ends[ends >= at + COLLECTION]):
+            yield rows[at:further[0]]
+            at = int(further[0])
+        rest = [rows[at:]]
+    yield from (rows for rows in rest if rows.num_rows)
 
 
 def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
