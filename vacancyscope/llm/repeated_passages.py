@@ -33,10 +33,8 @@ ANCHOR_WORDS = 4
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words (split at ASCII white space), and where each text ends."""
-    parts = [text.split() for text in texts]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    marks = np.fromiter((xxhash.xxh3_64_intdigest(w) for p in parts for w in p), np.uint64, int(sizes.sum()))
-    return marks, np.cumsum(sizes)
+    marks = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
+    return np.concatenate([*marks, np.empty(0, np.uint64)]), np.cumsum([len(m) for m in marks], dtype=np.int64)
 
 
 def _open_paths(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
