@@ -27,7 +27,7 @@ def stir(x: np.ndarray) -> np.ndarray:
 
 def fingerprints(units: np.ndarray, widths: tuple[int, ...]) -> list[np.ndarray]:
     """64-bit fingerprints of all windows of each width, joined from windows of doubled widths."""
-    doubled = {1: stir(units)}
+    doubled = {1: stir(units.astype(np.uint64) + _ODD)}
     size = 1
     while size * 2 <= max(widths):
         have = doubled[size]

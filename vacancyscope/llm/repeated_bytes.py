@@ -39,13 +39,13 @@ ANCHOR_BYTES = 32
 LARGEST_GROUP = 10_000
 #: Segments in one transform; few enough for its columns to stay in a processor's cache.
 COLLECTION = 1000
-_BYTE_MARKS = stir(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FOUND = "doc_id long, start int, end int, anchor long, window long"
 
 
-def _marks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' bytes, and where each text ends."""
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-    return _BYTE_MARKS[np.frombuffer(b"".join(texts), np.uint8)], ends
+    return np.frombuffer(b"".join(texts), np.uint8), ends
 
 
 def _segments(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
@@ -66,8 +66,8 @@ def _segments(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
 
 def _compare(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of the pieces: owning piece, offset in it, and whether an equal one lies before it."""
-    ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-    suffix, _, common = build(np.frombuffer(b"".join(pieces), np.uint8), ends)
+    data, ends = _bytes(pieces)
+    suffix, _, common = build(data, ends)
     owner = np.searchsorted(ends, suffix, side="right")
     whole = np.flatnonzero((owner < len(ends)) & (suffix + width <= ends[np.minimum(owner, len(ends) - 1)]))
     heads = np.flatnonzero(common[whole] < width)
@@ -86,8 +86,8 @@ def _comparable(pieces: list[bytes], anchor: np.ndarray, whole: np.ndarray, widt
     piece of a group that is ``whole`` here only counts on a side where another shares those bytes.
     """
     side = (width - ANCHOR_BYTES) // 2
-    marks, ends = _marks(pieces)
-    cores, beyond = fingerprints(marks, (ANCHOR_BYTES, ANCHOR_BYTES + side))
+    data, ends = _bytes(pieces)
+    cores, beyond = fingerprints(data, (ANCHOR_BYTES, ANCHOR_BYTES + side))
     begins = np.append(0, ends[:-1])
     owner = np.repeat(np.arange(len(pieces)), ends - begins)[:len(cores)]
     hits = np.flatnonzero(cores.view(np.int64) == anchor[owner])
@@ -142,8 +142,8 @@ def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
         found = np.concatenate([gone[head], left])
         begin = start[owner[found]] + offset[found]
         length = np.concatenate([run, np.ones(len(left), np.int64)]) + width - 1
-        marks, ends = _marks(pieces)
-        window = fingerprints(marks, (width,))[0].view(np.int64)[(np.append(0, ends)[owner] + offset)[left]]
+        data, ends = _bytes(pieces)
+        window = fingerprints(data, (width,))[0].view(np.int64)[(np.append(0, ends)[owner] + offset)[left]]
         return pa.RecordBatch.from_arrays(
             [rows["doc_id"].combine_chunks().take(pa.array(doc[owner[found]])), pa.array(begin.astype(np.int32)),
              pa.array((begin + length).astype(np.int32)), pa.array(anchor[owner[found]]),
@@ -160,7 +160,7 @@ def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
 def repeated_byte_spans(docs: DataFrame, width: int = 100) -> DataFrame:
     """Byte spans (doc_id, start, end) whose every string of ``width`` bytes also starts earlier."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = repeats.mark_repeats(repeats.path_rows(docs, _marks, width, ANCHOR_BYTES))
+    marked = repeats.mark_repeats(repeats.path_rows(docs, _bytes, width, ANCHOR_BYTES))
     found = written(_later_bytes(_segments(docs, marked.where("not later"), width), width), "segment-repeats")
     return (repeats.spans_of(marked, width)
             .union(found.where("window is null").select("doc_id", "start", "end"))
