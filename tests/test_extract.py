@@ -64,11 +64,14 @@ def _files(spark, pages: dict[str, str], raw: dict[str, bytes] | None = None):
         rows, "file_path string, file_name string, crawl string, modified_at timestamp, size_bytes long, content binary")
 
 
+def _parse(spark, data_root, pages: dict[str, str]) -> dict:
+    markers = read_markers(spark, os.path.join(data_root, "sf0.001"))
+    return {r.filename: r for r in extract.parse_adverts(_files(spark, pages), markers).collect()}
+
+
 @pytest.fixture(scope="module")
 def parsed(spark, data_root):
-    markers = read_markers(spark, os.path.join(data_root, "sf0.001"))
-    df = extract.parse_adverts(_files(spark, PAGES), markers)
-    return {r.filename: r for r in df.collect()}
+    return _parse(spark, data_root, PAGES)
 
 
 def test_td_layout(parsed):
@@ -148,3 +151,26 @@ def test_advert_gate(spark):
     got = {r.filename: r.is_advert for r in extract.flag_advert_files(_files(spark, names)).collect()}
     assert got == {"QRT0012345.html": True, "QRT0012345_old": True, "notes.txt": False, "_SUCCESS": False,
                    "index.html": False, "ÉÀ_123x": True, "ab1234": True, "ab12": False, "abc12x": False}
+
+
+def test_pages_that_strain_the_parser(spark, data_root):
+    """One long row of elements and one impossible character reference, beside a plain page."""
+    row = "<tr><td>Location:</td>{}<td>Leeds</td></tr>"
+    pages = {"ABC001": "<h1>Plain</h1><table>" + row.format("") + "</table>",
+             "ABC002": "<h1>Long</h1><table><tr><td>Location:</td>" + "<p>x" * 20_000,
+             "ABC003": "<h1>Odd &#9999999; &#xD800; &#99999999999999999999; end</h1><table>" + row.format("<p></p>") + "</table>"}
+    got = _parse(spark, data_root, pages)
+    assert {n: r.location for n, r in got.items()} == {"ABC001": "leeds", "ABC002": None, "ABC003": "leeds"}
+    assert got["ABC003"].job_title == "odd \ufffd \ufffd \ufffd end"
+
+
+def test_labels_and_references_in_other_spellings(spark, data_root):
+    pages = {
+        "ABC001": "<h1>A&apos;s</h1><h3>R&ampD Ltd</h3><table><tr><td></td><td>Location:</td><td>Leeds</td></tr>"
+                  "<tr><th>Salary:</th><td>&#128;50,000</td></tr></table>",
+        "ABC002": "<h1>\U0001f600 B</h1><table><tr><td><b>Location</b>:</td><td>York</td></tr>"
+                  "<tr><th>Salary:</th><td>&pound30,000 or &pound;30,000</td></tr></table><p>Type / Role:</p><p>Clerical</p>"}
+    got = _parse(spark, data_root, pages)
+    a, b = got["ABC001"], got["ABC002"]
+    assert (a.job_title, a.organisation, a.location, round(a.salary)) == ("a's", "r&d ltd", "leeds", 42500)
+    assert (b.job_title, b.role, b.location, b.salary) == ("\U0001f600 b", "clerical", "york", 30000.0)

@@ -65,7 +65,7 @@ def test_hot_groups_are_split(spark):
     docs = spark.createDataFrame(sorted(texts.items()), "filename string, text string")
     sets = similarity.shingle_sets(docs)
     plain = {tuple(r) for r in similarity.near_duplicate_pairs(sets).collect()}
-    salted = {tuple(r) for r in similarity.near_duplicate_pairs(sets, hot=1, salt=3).collect()}
+    salted = {tuple(r) for r in similarity.near_duplicate_pairs(sets, block=1).collect()}
     assert plain == salted
 
 
@@ -73,6 +73,6 @@ def test_pairs_within_groups(spark):
     rows = [("g1", f"k{i:02d}") for i in range(12)] + [("g2", "x"), ("g2", "y"), ("g3", "z")]
     df = spark.createDataFrame(rows, "g string, k string")
     want = {("k%02d" % i, "k%02d" % j) for i in range(12) for j in range(i + 1, 12)} | {("x", "y")}
-    for hot in (100, 2):
-        got = [(r.k_a, r.k_b) for r in similarity.pairs_within(df, ["g"], "k", hot=hot, salt=4).collect()]
+    for block in (100, 2):
+        got = [(r.k_a, r.k_b) for r in similarity.pairs_within(df, ["g"], "k", block=block).collect()]
         assert len(got) == len(set(got)) and set(got) == want

@@ -28,19 +28,23 @@ from vacancyscope.functions.text import let
 # Comments, scripts and styles hold text that is not page content.
 _NOISE = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 
-# HTML's named character references (the HTML 4 set from the standard
-# library), as name -> character. '&amp;' is decoded last, on its own.
-_ENTITIES = sorted((name, chr(cp)) for name, cp in html.entities.name2codepoint.items() if name != "amp")
+# HTML's named character references from the standard library, keyed with their
+# semicolon; the older ones are also known without it. '&amp;' is decoded last.
+_NAMED = {name: text for name, text in html.entities.html5.items() if name.lower().rstrip(";") != "amp"}
+_OPEN_NAMES = sorted((n for n in _NAMED if not n.endswith(";")), reverse=True)
 
 
-# The same map as one SQL literal (characters written as \uXXXX escapes), so
-# building it costs one call into the JVM instead of hundreds.
-_ENTITY_MAP_SQL = "map(" + ", ".join(
-    f"'{name}', '\\u{ord(ch):04x}'" for name, ch in _ENTITIES) + ")"
+def _sql_text(text: str) -> str:
+    """``text`` as an SQL string literal of escaped UTF-16 units."""
+    units = text.encode("utf-16-be")
+    return "'" + "".join(f"\\u{units[i]:02x}{units[i + 1]:02x}" for i in range(0, len(units), 2)) + "'"
 
 
-def _entity_map() -> Column:
-    return F.expr(_ENTITY_MAP_SQL)
+# One SQL literal, so building it costs one call into the JVM instead of thousands.
+_ENTITY_MAP_SQL = "map(" + ", ".join(f"'{name}', {_sql_text(text)}" for name, text in sorted(_NAMED.items())) + ")"
+
+# Browsers read the numbers 128-159 as Windows-1252.
+_WINDOWS_SQL = _sql_text("".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)))
 
 _VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
          "source", "track", "wbr"]
@@ -51,50 +55,25 @@ def page_text(raw: Column) -> Column:
     return F.regexp_replace(raw, _NOISE, "")
 
 
-def _codepoint_char(n: Column) -> Column:
-    """The character of a Unicode code point (``chr`` cannot produce non-Latin-1)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named, decimal and hexadecimal character references.
+def decode_entities_sql(name: str) -> str:
+    """Column ``name`` with its character references decoded, as SQL text (one call to build).
 
-    Only strings containing '&' do any work: the distinct references are found
-    in one regex pass and replaced one by one; ``&amp;`` goes last, so an
-    escaped reference such as ``&amp;pound;`` decodes once, to ``&pound;``.
+    Only strings with an '&' do any work: the distinct references are found in one
+    pass and replaced one by one, longer ones first. ``&amp;`` goes last, so
+    an escaped reference such as ``&amp;pound;`` decodes once, to ``&pound;``.
+    Numbers that name no character become U+FFFD.
     """
-    return let(text, _decode_bound)
-
-
-def _decode_bound(text: Column) -> Column:
-    refs = F.filter(F.array_distinct(F.regexp_extract_all(
-        text, F.lit(r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"), 1)),
-        lambda r: r != "amp")
-
-    def char_of(r: Column) -> Column:
-        return (F.when(F.startswith(r, F.lit("#x")) | F.startswith(r, F.lit("#X")),
-                       _codepoint_char(F.conv(F.substring(r, 3, 8), 16, 10).cast("long")))
-                .when(F.startswith(r, F.lit("#")), _codepoint_char(F.substring(r, 2, 8).cast("long")))
-                .otherwise(F.try_element_at(_entity_map(), r)))
-
-    decoded = F.aggregate(refs, text, lambda acc, r: F.coalesce(
-        F.replace(acc, F.concat(F.lit("&"), r, F.lit(";")), char_of(r)), acc))
-    return F.when(F.instr(text, "&") > 0, F.replace(decoded, F.lit("&amp;"), F.lit("&"))).otherwise(text)
-
-
-def decode_entities_sql(name: str) -> str:
-    """``decode_entities`` of column ``name`` as SQL text (one call to build)."""
-    ref = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
-
-    def char(num: str) -> str:
-        return f"decode(unhex(lpad(hex(CAST({num} AS BIGINT)), 8, '0')), 'UTF-32')"
-
-    char_of = (f"CASE WHEN r LIKE '#x%' OR r LIKE '#X%' THEN {char('conv(substring(r, 3), 16, 10)')} "
-               f"WHEN r LIKE '#%' THEN {char('substring(r, 2)')} "
-               f"ELSE try_element_at({_ENTITY_MAP_SQL}, r) END")
-    body = (f"CASE WHEN instr(t, '&') > 0 THEN replace(aggregate("
-            f"filter(array_distinct(regexp_extract_all(t, '{ref}', 1)), r -> r != 'amp'), t, "
-            f"(acc, r) -> coalesce(replace(acc, concat('&', r, ';'), {char_of}), acc)), '&amp;', '&') "
+    ref = "&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;|" + "|".join(_OPEN_NAMES) + ")"
+    digits = "rtrim(';', substring(r, if(r RLIKE '^#[xX]', 3, 2)))"
+    number = f"coalesce(try_cast(if(r RLIKE '^#[xX]', conv({digits}, 16, 10), {digits}) AS BIGINT), -1)"
+    char = (f"transform(array({number}), n -> CASE WHEN n BETWEEN 128 AND 159 "
+            f"THEN substring({_WINDOWS_SQL}, CAST(n - 127 AS INT), 1) "
+            "WHEN n <= 0 OR n > 1114111 OR n BETWEEN 55296 AND 57343 THEN '\\ufffd' "
+            "ELSE decode(unhex(lpad(hex(n), 8, '0')), 'UTF-32') END)[0]")
+    char_of = f"CASE WHEN r LIKE '#%' THEN {char} ELSE try_element_at({_ENTITY_MAP_SQL}, r) END"
+    body = (f"CASE WHEN instr(t, '&') > 0 THEN regexp_replace(aggregate("
+            f"reverse(array_sort(array_distinct(regexp_extract_all(t, '{ref}', 1)))), t, "
+            f"(acc, r) -> coalesce(replace(acc, concat('&', r), {char_of}), acc)), '&(?:amp|AMP);?', '&') "
             f"ELSE t END")
     return f"transform(array(`{name}`), t -> {body})[0]"
 
@@ -119,36 +98,34 @@ def label_pattern(tag: str, label: str) -> str:
     return rf"<{tag}\b[^>]*>(?:<[a-z][^>]*>)*(?-i:\Q{label}\E)(?:</[a-z][^>]*>)*</{tag}\s*>"
 
 
-# Steps from the end of a label cell to the next td of the same row: whole
-# tags that are not a td, a row or a table boundary, and the text between.
-_TO_NEXT_TD = r"[^<]*(?:<(?!td\b|/?tr\b|/?table\b)[^<]*)*<td\b[^>]*>"
+# Inside a cell: text and tags that are no cell, row or table boundary. Possessive
+# repeats keep Java's matcher from using a stack frame for each element.
+_IN_CELL = r"(?:[^<]++|<(?!/?t[dhr]\b|/?table\b)[^<]*+)*+"
+_TO_NEXT_TD = r"[^<]*+(?:<(?!td\b|/?tr\b|/?table\b)[^<]*+)*+<td\b[^>]*>"
 _CELL_END = r"(?=</?t[dhr]\b|</?table\b|\z)"
-_ANY_LABEL = r"<(t[dh])\b[^>]*>(?:<[a-z][^>]*>)*[^<]*(?:</[a-z][^>]*>)*</\1\s*>"
 
 
 def label_pairs(html: Column) -> Column:
-    """Every (label cell, next td in the row) pair of the page, as HTML snippets.
+    """Every (cell, next td in the row) pair of the page, as HTML snippets.
 
-    One scan of the page serves all label lookups; each snippet holds the
-    label cell, the cells between and the value cell's inner HTML.
+    One scan of the page serves all label lookups. Pairs overlap, as the value
+    of one may be the label of the next; each snippet holds the cell, what lies between
+    and the next cell's inner HTML.
     """
-    return F.regexp_extract_all(html, F.lit("(?is)" + _ANY_LABEL + _TO_NEXT_TD + ".*?" + _CELL_END), 0)
+    cell = rf"<(t[dh])\b[^>]*>{_IN_CELL}</\2\s*>"
+    return F.regexp_extract_all(html, F.lit(rf"(?is)(?=({cell}{_TO_NEXT_TD}.*?{_CELL_END}))<t"), 1)
 
 
 def pair_value(pairs: Column, label_tag: str, label: str) -> Column:
-    """Inner HTML of the value of the first pair whose label cell is ``label``."""
-    head = "(?is)^" + label_pattern(label_tag, label) + _TO_NEXT_TD
-    hit = F.try_element_at(F.filter(pairs, lambda c: c.rlike(head)), F.lit(1))
-    return F.regexp_extract(hit, head + "(.*)$", 1)
+    """Inner HTML of the value of the first pair whose first cell's whole text is ``label``."""
+    cell = rf"(?is)^<{label_tag}\b[^>]*>({_IN_CELL})</{label_tag}\s*>"
+    hit = F.try_element_at(F.filter(pairs, lambda c: strip_tags(F.regexp_extract(c, cell, 1)) == label), F.lit(1))
+    return F.regexp_extract(hit, cell + _TO_NEXT_TD + "(.*)$", 2)
 
 
 def after_match(html: Column, pattern: str) -> Column:
     """The text after the first match of ``pattern`` (null when no match)."""
-    def body(h: Column) -> Column:
-        start = F.regexp_instr(h, F.lit(pattern))
-        length = F.length(F.regexp_extract(h, pattern, 0))
-        return F.when(start > 0, F.substring(h, start + length, 1 << 30))
-    return let(html, body)
+    return F.try_element_at(F.split(html, pattern, 2), F.lit(2))
 
 
 def sibling_p_index(after: Column) -> Column:

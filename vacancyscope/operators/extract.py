@@ -55,21 +55,6 @@ def flag_advert_files(files: DataFrame) -> DataFrame:
                         is_advert(F.col("file_name")).alias("is_advert"))
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread a scan narrower than the cluster over all task slots.
-
-    Large inputs arrive as many files and row groups and are left alone; a
-    table stored as a handful of big row groups would otherwise be parsed by
-    a handful of tasks.
-    """
-    if files.isStreaming:
-        return files
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < slots:
-        return files.repartition(slots)
-    return files
-
-
 def _stage(df: DataFrame, columns: dict) -> DataFrame:
     return df.withColumns(columns)
 
@@ -154,7 +139,7 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
 
 def _adverts_with_page(files: DataFrame) -> DataFrame:
     """Advert files with their cleaned page text in column ``page``."""
-    return (spread(files).where(is_advert(F.col("file_name")))
+    return (files.where(is_advert(F.col("file_name")))
             .select("file_path", F.col("file_name").alias("filename"), "crawl", "modified_at",
                     H.page_text(decode_page(F.col("content"))).alias("page")))
 
@@ -211,7 +196,7 @@ def parse_adverts(files: DataFrame, markers: Sequence[Marker], keep: Sequence[st
     salary marker and currency that decided each salary.
     """
     flag = is_advert(F.col("file_name"))
-    staged = spread(files).select(
+    staged = files.select(
         "file_path", F.col("file_name").alias("filename"), flag.alias("is_advert"), *keep,
         F.when(flag, H.page_text(decode_page(F.col("content")))).alias("page"))
     fields = extract_fields(staged).drop("page")

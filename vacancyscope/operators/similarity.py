@@ -13,8 +13,7 @@ from the two shingle arrays. Only
 pairs at or above ``threshold`` are kept, then expanded back to adverts.
 
 Pairs inside a group (identical sets, or sets sharing an LSH bucket) come
-from ``pairs_within``, which splits groups larger than ``hot`` by salting
-both sides, so even a text copied by a third of all adverts has its pairs
+from ``pairs_within``, which deals groups out to parts of bounded size, so even a text copied by a third of all adverts has its pairs
 produced by many tasks.
 
 With the defaults (20 bands of 5 rows) a pair at similarity 0.9 is missed
@@ -52,32 +51,24 @@ def shingle_sets(docs: DataFrame, text: str = "text", key: str = "filename", siz
     return sets.checkpoint()
 
 
-def pairs_within(df: DataFrame, group: list[str], item: str, hot: int = 2000, salt: int = 16) -> DataFrame:
-    """All pairs (item_a < item_b) of items sharing ``group``, with hot groups split.
+def pairs_within(df: DataFrame, group: list[str], item: str, block: int = 1000) -> DataFrame:
+    """All pairs (item_a < item_b) of items sharing ``group``.
 
-    Groups of at most ``hot`` items use a plain self-join. In larger groups
-    every item gets a salt s in [0, salt); each row is copied once per salt
-    of the other side and the join key becomes (group, salt_a, salt_b), so a
-    group's pairs are produced by salt * salt tasks instead of one.
+    A group is dealt out to one part for every ``block`` items. Each row is copied once
+    per part of the other side and the join key becomes (group, part_a, part_b), so no
+    task pairs more than about ``block`` items with ``block`` others.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    tagged = df.select(*group, item).join(sizes, group)
+    parts = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_parts"))
+    dealt = df.select(*group, item).join(parts, group).withColumn("_part", F.pmod(F.xxhash64(item), F.col("_parts")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
     a, b = f"{item}_a", f"{item}_b"
-    cold = tagged.where(F.col("_size") <= hot).drop("_size")
-    cold_pairs = (cold.withColumnRenamed(item, a).join(cold.withColumnRenamed(item, b), group)
-                  .where(F.col(a) < F.col(b)))
-    heavy = (tagged.where(F.col("_size") > hot).drop("_size")
-             .withColumn("_s", F.pmod(F.xxhash64(F.col(item)), F.lit(salt))))
-    every = F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))
-    left = heavy.select(*group, F.col(item).alias(a), F.col("_s").alias("_sa"), every.alias("_sb"))
-    right = heavy.select(*group, F.col(item).alias(b), every.alias("_sa"), F.col("_s").alias("_sb"))
-    hot_pairs = (left.join(right, [*group, "_sa", "_sb"]).where(F.col(a) < F.col(b))
-                 .drop("_sa", "_sb"))
-    return cold_pairs.unionByName(hot_pairs)
+    left = dealt.select(*group, F.col(item).alias(a), F.col("_part").alias("_pa"), every.alias("_pb"))
+    right = dealt.select(*group, F.col(item).alias(b), every.alias("_pa"), F.col("_part").alias("_pb"))
+    return left.join(right, [*group, "_pa", "_pb"]).where(F.col(a) < F.col(b)).drop("_pa", "_pb")
 
 
 def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: float = 0.8,
-                         bands: int = 20, rows: int = 5, hot: int = 2000, salt: int = 16) -> DataFrame:
+                         bands: int = 20, rows: int = 5, block: int = 1000) -> DataFrame:
     """Pairs (key_a < key_b) whose shingle sets have Jaccard similarity >= threshold."""
     groups = sets.select(key, "shingles", F.xxhash64(F.concat_ws(",", F.col("shingles").cast("array<string>")))
                          .alias("set_id"))
@@ -85,7 +76,7 @@ def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: floa
     distinct_sets = groups.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
     # Pairs of adverts with identical sets: similarity 1.
-    same = (pairs_within(members, ["set_id"], key, hot=hot, salt=salt)
+    same = (pairs_within(members, ["set_id"], key, block=block)
             .select(f"{key}_a", f"{key}_b", F.lit(1.0).alias("similarity")))
 
     bins = bands * rows
@@ -96,7 +87,7 @@ def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: floa
     band_keys = signed.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.filter("sig", lambda x: (x["bin"] / rows).cast("int") == b)))).alias("band", "bucket"))
-    candidates = (pairs_within(band_keys, ["band", "bucket"], "set_id", hot=hot, salt=salt)
+    candidates = (pairs_within(band_keys, ["band", "bucket"], "set_id", block=block)
                   .select(F.col("set_id_a").alias("sa"), F.col("set_id_b").alias("sb"))
                   .distinct())
     sa = distinct_sets.select(F.col("set_id").alias("sa"), F.col("shingles").alias("ha"))

@@ -35,7 +35,7 @@ def today() -> str:
 
 
 def _write_csv(df: DataFrame, path: str) -> str:
-    (df.coalesce(1).write.mode("error")
+    (df.write.mode("error")
      .options(header="true", quote='"', escape='"', quoteAll="true", nullValue="", emptyValue="",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(path))
@@ -88,7 +88,7 @@ def analyse_listings(spark: SparkSession, data_dir: str, out_dir: str,
     paths = {"flagged": _write_csv(flagged, f"{out}/2_named_processed_jobs_{label}.csv")}
     matched = classify.select_matches(titled, terms)
     paths["matches"] = _write_csv(matched, f"{out}/3_identified_jobs_{label}.csv")
-    summary = trends.yearly_share(titled, terms).orderBy("year")
+    summary = trends.yearly_share(titled, terms).orderBy("year").coalesce(1)
     paths["summary"] = _write_csv(summary, f"{out}/4_summary_identified_jobs_{label}.csv")
     summary_back = (spark.read.options(header="true", quote='"', escape='"')
                     .schema(SUMMARY_SCHEMA).csv(paths["summary"]))
@@ -111,7 +111,7 @@ def employers_indicator(spark: SparkSession, data_dir: str, out_dir: str | None
     """Distinct institutions with research-software adverts per year, written as a table."""
     out = (out_dir or work_dir(spark, "indicators")).rstrip("/")
     result = employers.employers_by_year(listing_jobs.matched(spark, data_dir))
-    path = _write_csv(result.orderBy("year"), f"{out}/institutions_per_year.csv")
+    path = _write_csv(result.orderBy("year").coalesce(1), f"{out}/institutions_per_year.csv")
     return (spark.read.options(header="true", quote='"', escape='"')
             .schema("year int, n_employers long").csv(path))
 
@@ -130,7 +130,7 @@ def merge_listings(spark: SparkSession, data_dir: str, out_dir: str, left: str |
                    right: str | None = None, run_date: str | None = None) -> MergeRun:
     """Merge two snapshots (left wins whole) and write the merged snapshot."""
     lhs, rhs = listing_jobs.diff_sides(spark, data_dir, left, right)
-    merged = snapshots.merge_snapshots(lhs, rhs)
+    merged = _stage(snapshots.merge_snapshots(lhs, rhs), f"{out_dir.rstrip('/')}/_merged.parquet")
     path = snap.write_listings_csv(merged, out_dir, "merged", run_date or today())
     return MergeRun(merged, snapshots.diff_counts(lhs, rhs), snapshots.diff_counts_by_year(lhs, rhs), path)
 
@@ -142,8 +142,9 @@ def merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_all_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   run_date: str | None = None) -> DataFrame:
     """Fold every snapshot oldest first and write the result as one merged snapshot."""
-    folded = listing_jobs.merge_all_snapshots_rows(spark, data_dir)
-    snap.write_listings_csv(folded, out_dir or work_dir(spark, "merge-all"), "merged", run_date or today())
+    out = (out_dir or work_dir(spark, "merge-all")).rstrip("/")
+    folded = _stage(listing_jobs.merge_all_snapshots_rows(spark, data_dir), f"{out}/_merged.parquet")
+    snap.write_listings_csv(folded, out, "merged", run_date or today())
     return folded
 
 
@@ -184,7 +185,7 @@ def parse_files(spark: SparkSession, data_dir: str, out_dir: str, run_date: str
     parsed = extract.parse_adverts(advert_files(spark, data_dir), read_markers(spark, data_dir, preset),
                                    keep=("crawl", "modified_at"))
     staged = _stage(parsed, f"{out}/_parsed.parquet")
-    path = snap.write_listings_csv(staged, out, "parsed", run_date or today(), single_file=False)
+    path = snap.write_listings_csv(staged, out, "parsed", run_date or today())
     return ParseRun(staged.select(*extract.PARSED_COLUMNS), versions.ingest_audit(staged), path)
 
 
@@ -225,7 +226,7 @@ def files_to_yearly_share(spark: SparkSession, data_dir: str, out_dir: str,
     paths = {"parsed": parse.path,
              "matches": _write_csv(matched.select(*versions.LATEST_COLUMNS), f"{out}/3_identified_jobs_{label}.csv")}
     summary = trends.yearly_share(titled, terms)
-    paths["summary"] = _write_csv(summary.orderBy("year"), f"{out}/4_summary_identified_jobs_{label}.csv")
+    paths["summary"] = _write_csv(summary.orderBy("year").coalesce(1), f"{out}/4_summary_identified_jobs_{label}.csv")
     back = (spark.read.options(header="true", quote='"', escape='"')
             .schema(SUMMARY_SCHEMA).csv(paths["summary"]))
     return FlagshipRun(back, latest, parse.audit, paths)

@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current is not None:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="vacancyscope-ckpt-")
     sc.setCheckpointDir(local)
     return local

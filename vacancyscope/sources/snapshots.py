@@ -180,19 +180,15 @@ def _csv_value(name: str) -> F.Column:
     return F.when(F.instr(plain, "E") > 0, F.regexp_replace(fixed, r"\.$", ".0")).otherwise(plain)
 
 
-def write_listings_csv(listings: DataFrame, folder: str, kind: str, run_date: str,
-                       single_file: bool = True) -> str:
+def write_listings_csv(listings: DataFrame, folder: str, kind: str, run_date: str) -> str:
     """Write listings as a dated CSV snapshot with the listings header.
 
     Every value is quoted, so leading and trailing spaces, commas, quotes and
-    line breaks survive; nulls are written as empty cells. ``single_file``
-    coalesces to one part file, which suits snapshot sizes; set it to False to
-    keep the write fully parallel for very large tables.
+    line breaks survive; nulls are written as empty cells. Every task writes its
+    own part file below the snapshot's name.
     """
     path = f"{folder.rstrip('/')}/{snapshot_file_name(kind, run_date)}"
     out = listings.select(*[_csv_value(c).alias(h) for c, h in zip(LISTING_FIELDS, CSV_HEADER)])
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("error").options(**_CSV_WRITE_OPTIONS).csv(path)
     return path
 
