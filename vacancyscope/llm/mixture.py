@@ -27,7 +27,7 @@ from vacancyscope.llm.stages import table, word_count, written
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: Rows, on average, whose positions are counted in one window.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = 3.0) -> DataFrame:
