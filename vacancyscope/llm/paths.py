@@ -66,7 +66,9 @@ def paths(units: np.ndarray, ends: np.ndarray, width: int, core: int) -> dict[st
     for lo in range(0, max(0, len(units) - width + 1), CHUNK):
         windows, cores = fingerprints(units[lo:lo + CHUNK + width - 1], (width, core))
         at = np.arange(len(windows)) + lo
-        text = np.searchsorted(ends, at, side="right")
+        here, last = np.searchsorted(ends, (lo, at[-1]), side="right")
+        lengths = np.diff(np.minimum(ends[here:last + 1], lo + len(at)), prepend=lo)
+        text = np.repeat(np.arange(here, last + 1), lengths)
         inside = np.flatnonzero(at + width <= ends[text])
         if not len(inside):
             continue
@@ -74,8 +76,8 @@ def paths(units: np.ndarray, ends: np.ndarray, width: int, core: int) -> dict[st
         anchor = (_sliding_min(order, width - core + 1) & _POSITION).astype(np.int64)[inside]
         first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
         count = np.diff(np.append(first, len(inside)))
-        begin, last = inside[first], inside[first + count - 1]
-        path = stir(stir(windows[begin] * _ODD + windows[last]) + count.astype(np.uint64))
+        begin, end = inside[first], inside[first + count - 1]
+        path = stir(stir(windows[begin] * _ODD + windows[end]) + count.astype(np.uint64))
         found.append((text[begin], begin + lo - starts[text[begin]], count,
                       cores[anchor[first]].view(np.int64), path.view(np.int64)))
     names = ("text", "start", "windows", "anchor", "path")

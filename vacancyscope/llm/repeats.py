@@ -48,6 +48,7 @@ def path_rows(docs: DataFrame, units: Callable[[list[bytes]], tuple[np.ndarray,
 
 def mark_repeats(found: DataFrame) -> DataFrame:
     """Path rows with a repeated anchor, with ``later`` and ``branches``; settled ones left out."""
+    found = written(found, "paths")
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     repeated = written(found.join(shared, "anchor", "left_semi"), "repeated-paths")
     firsts = repeated.groupBy("anchor", "path").agg(F.min(F.struct("doc_id", "start")).alias("first"))
