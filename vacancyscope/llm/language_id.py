@@ -86,11 +86,11 @@ def _vectors(texts: list[str | None], owners: list[int], count: int) -> np.ndarr
 def learn_prototypes(docs: DataFrame, per_language: int = 10_000) -> dict[str, np.ndarray]:
     """One prototype per ``lang``, from about ``per_language`` of its texts, picked by hash.
 
-    Languages are few by nature, and the driver holds 4 KB for each.
+    Languages are few by nature: the driver holds 4 KB for each, and every task gets their counts.
     """
     docs = docs.where("lang is not null and text is not null").select("lang", "text")
     share = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    chosen = (docs.join(share, "lang")
+    chosen = (docs.join(F.broadcast(share), "lang")
               .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text"))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
