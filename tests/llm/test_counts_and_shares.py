@@ -73,7 +73,7 @@ def test_mixture_reaches_its_targets(docs, monkeypatch, block_rows):
     assert targets == pytest.approx(expected)
     assert all(abs(words[s] - targets[s]) <= max(250, 0.1 * targets[s]) for s in targets)
     again = mixture.mix_sources(docs.repartition(3), ["doc_id", "source"]).collect()
-    key = lambda rows: Counter((r["doc"]["doc_id"], r["copies"]) for r in rows)
+    key = lambda rows: Counter((r["doc"]["doc_id"], r["copies"]) for r in rows)
     assert key(taken) == key(again)
     assert mixture.mixed_documents(docs).columns == docs.columns
 
@@ -88,7 +88,7 @@ def _statistics(text: str | None) -> tuple:
 
 def test_statistics_and_verdicts(spark):
     random.seed(8)
-    line = lambda n: " ".join("".join(random.choices("etaoinshr", k=random.randint(2, 8))) for _ in range(n))
+    line = lambda n: " ".join("".join(random.choices("etaoinshr", k=random.randint(2, 8))) for _ in range(n))
     rows = [(i, f"{line(60)}\n{line(40)}", "en", random.choice("ab")) for i in range(200)]
     odd = [(500, " ".join(w + "%%%" for w in line(80).split()), "en", "a"), (501, (line(9) + "\n") * 12, "en", "a"),
            (502, None, "en", "a"), (503, " \n ", None, None), (504, line(50), None, None), (505, line(20_000), "en", "b"),

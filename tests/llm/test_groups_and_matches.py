@@ -47,7 +47,7 @@ def test_vantage_tree_finds_every_close_pair(spark):
     marks = {random.getrandbits(64) for _ in range(3000)}
     pairs = {(m, m ^ 1 << random.randrange(64) ^ 1 << random.randrange(64)) for m in random.sample(sorted(marks), 500)}
     marks |= {b for _, b in pairs}
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
+    signed = lambda m: m - (1 << 64) if m >> 63 else m
     links = simhash.close_links(spark.createDataFrame([(signed(m),) for m in marks], "fingerprint long"), 2).collect()
     linked = {frozenset((r["a"], r["b"])) for r in links}
     assert all(a == b or frozenset((signed(a), signed(b))) in linked for a, b in pairs)

@@ -46,7 +46,7 @@ def test_swapped_identity_terms_keep_the_score(spark):
     texts, labels = _toxicity_rows()
     docs, labels = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
     plain, fair = toxicity.train(docs, labels, penalty=0.0), toxicity.train(docs, labels, penalty=100.0)
-    gap = lambda model: abs(model.weights.get("women", 0.0) - model.weights.get("men", 0.0))
+    gap = lambda model: abs(model.weights.get("women", 0.0) - model.weights.get("men", 0.0))
     assert gap(plain) > 0.5 and gap(fair) < 0.2 * gap(plain)
     assert fair.score("Blargish!") > 0.7 > fair.score("the women of kato")
     odd = spark.createDataFrame([(1, None, 3), (2, "", 3), (None, "zonkhead " * 5000, 3)], "doc_id long, text string, toxicity_ int")

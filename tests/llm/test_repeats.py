@@ -15,7 +15,7 @@ SCHEMA = "doc_id long, text string, kept string"
 def _texts() -> list[tuple[int, str | None]]:
     random.seed(3)
     words = [f"w{i}é" for i in range(400)]
-    line = lambda n: " ".join(random.choices(words, k=n))
+    line = lambda n: " ".join(random.choices(words, k=n))
     shared, license_line = line(120), line(21)
     rows = [(i, f"{line(30)} {license_line}\n{line(random.randint(0, 60))}") for i in range(40)]
     rows += [(100 + i, shared) for i in range(5)]

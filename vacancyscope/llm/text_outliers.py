@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(WORD))
     split = docs.select(F.struct(*keep).alias("doc"), words.alias("words"), lines.alias("lines"),
                         F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"))
-    passage = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(PASSAGE)])
+    passage = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(PASSAGE)])
     marked = split.select(
         "doc", "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -58,7 +58,7 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     sorted_marks = F.when(F.size(F.array_distinct("marks")) < F.size("marks"),
                           F.sort_array(F.transform("marks", lambda m, i: F.struct(m.alias("m"), i.alias("i")))))
     repeated = marked.withColumn("sorted", sorted_marks)
-    same = lambda x, at: F.coalesce(F.get("sorted", at)["m"] == x["m"], F.lit(False))
+    same = lambda x, at: F.coalesce(F.get("sorted", at)["m"] == x["m"], F.lit(False))
     starts = F.sort_array(F.transform(F.filter("sorted", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
     repeated = repeated.withColumn("starts", starts)
     reach = F.transform("starts", lambda s, k: F.least(F.lit(PASSAGE), F.coalesce(F.get("starts", k + 1) - s, F.lit(PASSAGE))))
@@ -67,7 +67,7 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _vector() -> Column:
-    percent = lambda part, whole: F.log1p(F.lit(100.0) * F.col(part) / F.col(whole))
+    percent = lambda part, whole: F.log1p(F.lit(100.0) * F.col(part) / F.col(whole))
     return F.array(F.log("n_words"), F.log(F.col("word_chars") / F.col("n_words")), percent("n_symbols", "word_chars"),
                    percent("n_dup_lines", "n_words"), percent("n_repeat_words", "n_words"))
 
@@ -124,7 +124,7 @@ def _concentrate(rows: DataFrame, groups: DataFrame) -> DataFrame:
     sums = core.groupBy("group").agg(
         *[F.avg(F.col("x")[i]).alias(f"a{i}") for i in range(_SIZE)],
         *[F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i, j in pairs])
-    cell = lambda i, j: F.col(f"c{min(i, j)}{max(i, j)}") * CORE_SCALE + (_floor(i) if i == j else 0.0)
+    cell = lambda i, j: F.col(f"c{min(i, j)}{max(i, j)}") * CORE_SCALE + (_floor(i) if i == j else 0.0)
     return sums.select("group", F.array(*[F.col(f"a{i}") for i in range(_SIZE)]).alias("centre"),
                        F.array(*[F.array(*[cell(i, j) for j in range(_SIZE)]) for i in range(_SIZE)]).alias("covariance"))
 

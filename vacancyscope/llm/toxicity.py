@@ -69,7 +69,7 @@ def features(words: set[str]) -> set[str]:
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, float]:
     """``per_label`` texts of each label at most, and the share of toxic ones among all labelled."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    pick = lambda label: labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+    pick = lambda label: labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
     share = labels.agg(F.avg("toxic")).first()[0]
     chosen = pick(0).union(pick(1))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), share or 0.0
@@ -130,7 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, penalty: fl
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = place.value
-        index = lambda words: [known[f] for f in features(words) & known.keys()]
+        index = lambda words: [known[f] for f in features(words) & known.keys()]
         for batch in batches:
             texts = [_words(t) for t in batch["text"].to_pylist()]
             swapped = [{_SWAP.get(w, w) for w in words} for words in texts]
@@ -150,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def toxicity(texts):  # noqa: ANN001, ANN202
+    def toxicity(texts):
         return texts.map(shared.value.score).astype("float64")
     return docs.select(*keep, toxicity("text").alias("toxicity"))
 
