@@ -98,19 +98,27 @@ def test_weekly_postings_counts_each_advert_once(spark, arrivals):
     assert all(w.n_adverts >= 1 for w in weeks)
 
 
-def test_incremental_upsert_with_stops(spark, small):
-    files = advert_files(spark, small)
+def test_incremental_upsert_with_stops(spark, small, monkeypatch):
     markers = read_markers(spark, small)
+    files = advert_files(spark, small)
+    crawls = sorted(r.crawl for r in files.select("crawl").distinct().collect())[:8]
+    files = files.where(F.col("crawl").isin(crawls))
     table = tempfile.mkdtemp(prefix="table-")
-    done = incremental.run_upserts(spark, files, markers, table, folders_per_commit=3, max_commits=2)
-    assert len(done) == 6
-    again = incremental.run_upserts(spark, files, markers, table, folders_per_commit=3, max_commits=1)
-    assert not set(again) & set(done)
-    incremental.run_upserts(spark, files, markers, table, folders_per_commit=5)
-    incremental.upsert_folders(files, markers, table, done[:2])
-    got = incremental.read_table(spark, table)
-    want = versions.latest_advert_versions(extract.parse_adverts(files, markers, keep=("modified_at",)))
-    assert _rows(got.select(*want.columns)) == _rows(want)
+    assert incremental.run_upserts(spark, files, markers, table, max_commits=3) == crawls[:3]
+    assert incremental.run_upserts(spark, files, markers, table) == crawls[3:]
+    want = _rows(versions.latest_advert_versions(extract.parse_adverts(files, markers, keep=("modified_at",))))
+    assert _rows(incremental.read_table(spark, table)) == want
+
+    incremental.upsert_folders(files, markers, table, crawls[:1])
+    assert _rows(incremental.read_table(spark, table)) == want
+
+    # A repeated folder that stops between its part and its record leaves the table whole.
+    def stop(*_):
+        raise InterruptedError
+    monkeypatch.setattr(incremental, "_record", stop)
+    with pytest.raises(InterruptedError):
+        incremental.upsert_folders(files, markers, table, crawls[1:2])
+    assert _rows(incremental.read_table(spark, table)) == want
 
 
 def _dated_page(name: str, day: str):

@@ -94,8 +94,12 @@ def first_element_inner(html: Column, tag: str) -> Column:
 
 
 def label_pattern(tag: str, label: str) -> str:
-    """A ``tag`` element whose whole text is ``label`` (inline wrappers allowed)."""
-    return rf"<{tag}\b[^>]*>(?:<[a-z][^>]*>)*(?-i:\Q{label}\E)(?:</[a-z][^>]*>)*</{tag}\s*>"
+    """A ``tag`` element whose whole text is ``label`` (inline wrappers allowed).
+
+    Possessive repeats, as pages may hold thousands of tags in a row.
+    """
+    closing = rf"(?:(?:</(?!{tag}\s*>)[a-z][^>]*>)*+</{tag}\s*>)++"
+    return rf"<{tag}\b[^>]*>(?:<[a-z][^>]*>)*+(?-i:\Q{label}\E){closing}"
 
 
 # Inside a cell: text and tags that are no cell, row or table boundary. Possessive

@@ -9,7 +9,7 @@ caller does not select are never computed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,15 +59,31 @@ def _stage(df: DataFrame, columns: dict) -> DataFrame:
     return df.withColumns(columns)
 
 
-def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FIELDS) -> DataFrame:
+def tidy_date(text: Column) -> Column:
+    """A date's text without ordinal endings, as ``parse_placed_on`` reads it."""
+    text = F.replace(text, F.lit("th"), F.lit(""))
+    for long, short in (("1st", "1"), ("2nd", "2"), ("3rd", "3")):
+        text = F.replace(text, F.lit(long), F.lit(short))
+    return non_empty(text)
+
+
+def tidy_label_text(text: Column) -> Column:
+    """A detail's text on one line, in lower case, trimmed."""
+    return non_empty(strip_ws(F.lower(delete_lf(text))))
+
+
+def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FIELDS,
+                   details: Mapping[str, str] | None = None) -> DataFrame:
     """Add the advert fields read from the cleaned page text in column ``page``.
 
     Staged projections: every intermediate read more than once (the page,
     the text after a role label, a tag snippet) is a column of its own, so
     Spark evaluates it once per row instead of once per use. Fields not in
-    ``fields`` are not computed.
+    ``fields`` are not computed. ``details`` names further columns and the label
+    (as in 'Hours:') whose text each gets, not tidied.
     """
-    want = set(fields)
+    details = details or {}
+    want = set(fields) | set(details)
     p = F.col(page)
     role_p = "(?is)" + H.label_pattern("p", H.ROLE_LABEL)
     role_b = "(?is)" + H.label_pattern("b", H.ROLE_LABEL)
@@ -77,7 +93,7 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
         s1["_h1"] = H.first_element_inner(p, "h1")
     if "organisation" in want:
         s1["_h3"] = H.first_element_inner(p, "h3")
-    if want & {"date_text", "location", "salary_text"}:
+    if want & {"date_text", "location", "salary_text", *details}:
         s1["_pairs"] = H.label_pairs(p)
     if "role" in want:
         s1["_after_p"] = H.after_match(p, role_p)
@@ -90,7 +106,8 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
     if "organisation" in want:
         raw["org"] = F.col("_h3")
     labelled = {"date": DATE_LABELS, "loc": LOCATION_LABELS, "sal": SALARY_LABELS}
-    needed = {"date": "date_text", "loc": "location", "sal": "salary_text"}
+    labelled |= {name: (("td", label), ("th", label)) for name, label in details.items()}
+    needed = {"date": "date_text", "loc": "location", "sal": "salary_text"} | {name: name for name in details}
     for key, labels in labelled.items():
         if needed[key] in want:
             for i, (tag, text) in enumerate(labels):
@@ -120,24 +137,21 @@ def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FI
     if "organisation" in want:
         out["organisation"] = non_empty(F.lower(delete_lf(F.substring_index(txt("org"), "-", 1))))
     if "date_text" in want:
-        d = first_non_empty("date", len(DATE_LABELS))
-        d = F.replace(d, F.lit("th"), F.lit(""))
-        for long, short in (("1st", "1"), ("2nd", "2"), ("3rd", "3")):
-            d = F.replace(d, F.lit(long), F.lit(short))
-        out["date_text"] = non_empty(d)
+        out["date_text"] = tidy_date(first_non_empty("date", len(DATE_LABELS)))
     if "location" in want:
-        out["location"] = non_empty(strip_ws(F.lower(delete_lf(first_non_empty("loc", len(LOCATION_LABELS))))))
+        out["location"] = tidy_label_text(first_non_empty("loc", len(LOCATION_LABELS)))
     if "salary_text" in want:
         out["salary_text"] = non_empty(first_non_empty("sal", len(SALARY_LABELS)))
     if "role" in want:
         rules = [non_empty_sql("replace(`_txt_role1`, '\\n', '')")] + [
             non_empty_sql(f"`_txt_{r}`") for r in ("role2", "role3", "role4")]
         out["role"] = F.expr(non_empty_sql(f"lower(replace(coalesce({', '.join(rules)}), '\\n', ''))"))
+    out |= {name: first_non_empty(name, 2) for name in details}
     df = _stage(df, out)
     return fence(df.drop(*[c for c in df.columns if c.startswith("_")]))
 
 
-def _adverts_with_page(files: DataFrame) -> DataFrame:
+def adverts_with_page(files: DataFrame) -> DataFrame:
     """Advert files with their cleaned page text in column ``page``."""
     return (files.where(is_advert(F.col("file_name")))
             .select("file_path", F.col("file_name").alias("filename"), "crawl", "modified_at",
@@ -145,7 +159,7 @@ def _adverts_with_page(files: DataFrame) -> DataFrame:
 
 
 def extract_field(files: DataFrame, name: str) -> DataFrame:
-    return extract_fields(_adverts_with_page(files), fields=[name]).select("file_path", name)
+    return extract_fields(adverts_with_page(files), fields=[name]).select("file_path", name)
 
 
 def extract_title(files: DataFrame) -> DataFrame:
@@ -174,7 +188,7 @@ def extract_role(files: DataFrame) -> DataFrame:
 
 def dated_adverts(files: DataFrame) -> DataFrame:
     """Advert files with ``crawl``, ``modified_at`` and extracted ``date_text``."""
-    return extract_fields(_adverts_with_page(files), fields=["date_text"]).select(
+    return extract_fields(adverts_with_page(files), fields=["date_text"]).select(
         "file_path", "filename", "crawl", "modified_at", "date_text")
 
 
@@ -183,6 +197,14 @@ def derive_year(files: DataFrame) -> DataFrame:
             .select("file_path", "date_text", year_from_date_text(F.col("date_text")).alias("year")))
 
 
+def titles_and_dates(files: DataFrame) -> DataFrame:
+    """Per saved file: file_path, crawl, is_advert, and an advert's job_title and date_text."""
+    flag = is_advert(F.col("file_name"))
+    pages = files.select("file_path", "crawl", flag.alias("is_advert"),
+                         F.when(flag, H.page_text(decode_page(F.col("content")))).alias("page"))
+    return extract_fields(pages, fields=["job_title", "date_text"]).drop("page")
+
+
 PARSED_COLUMNS = ["file_path", "filename", "is_advert", "job_title", "date_text", "year", "salary",
                   "role", "organisation", "location"]
 

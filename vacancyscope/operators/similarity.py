@@ -36,8 +36,7 @@ def shingle_sets(docs: DataFrame, text: str = "text", key: str = "filename", siz
     """(key, shingles): distinct hashed runs of ``size`` consecutive words, sorted.
 
     Each word is hashed once; a shingle's hash combines the hashes of its
-    words, so no shingle text is ever built. The result is checkpointed to
-    the shared checkpoint folder: the pair search reads it several times.
+    words, so no shingle text is ever built.
     """
     words = F.regexp_extract_all(F.lower(strip_tags(F.col(text))), F.lit(WORD_RE), 0)
     hashed = docs.select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("wh"))
@@ -45,10 +44,8 @@ def shingle_sets(docs: DataFrame, text: str = "text", key: str = "filename", siz
     n = F.size(wh) - (size - 1)
     shingles = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                            lambda i: F.xxhash64(*[wh[i + k] for k in range(size)]))
-    sets = (hashed.where(F.size(wh) >= size)
+    return (hashed.where(F.size(wh) >= size)
             .select(key, F.array_sort(F.array_distinct(shingles)).alias("shingles")))
-    checkpoint_root(docs.sparkSession)
-    return sets.checkpoint()
 
 
 def pairs_within(df: DataFrame, group: list[str], item: str, block: int = 1000) -> DataFrame:
@@ -69,7 +66,12 @@ def pairs_within(df: DataFrame, group: list[str], item: str, block: int = 1000)
 
 def near_duplicate_pairs(sets: DataFrame, key: str = "filename", threshold: float = 0.8,
                          bands: int = 20, rows: int = 5, block: int = 1000) -> DataFrame:
-    """Pairs (key_a < key_b) whose shingle sets have Jaccard similarity >= threshold."""
+    """Pairs (key_a < key_b) whose shingle sets have Jaccard similarity >= threshold.
+
+    The search reads ``sets`` several times, so they are checkpointed to the shared folder first.
+    """
+    checkpoint_root(sets.sparkSession)
+    sets = sets.checkpoint()
     groups = sets.select(key, "shingles", F.xxhash64(F.concat_ws(",", F.col("shingles").cast("array<string>")))
                          .alias("set_id"))
     members = groups.select("set_id", key)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.operators import classify, extract, learn, salary_text, similarity, trends, versions
+from vacancyscope.operators import extract, learn, salary_text, similarity, vacancies, versions
 from vacancyscope.plans import listing_jobs
-from vacancyscope.sources.tables import advert_files, read_markers, read_terms
+from vacancyscope.sources.tables import advert_files, read_markers, read_table, read_terms
 
 
 def parsed(spark: SparkSession, data_dir: str, preset: str = "intended",
@@ -82,7 +82,7 @@ def parse_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.ingest_audit(parsed(spark, data_dir, keep=("crawl",)))
+    return versions.ingest_audit(extract.titles_and_dates(advert_files(spark, data_dir)))
 
 
 # -------------------------------------------------------------- salary
@@ -147,8 +147,9 @@ def crawl_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.crawl_lag_stats(extract.dated_adverts(advert_files(spark, data_dir)))
 
 
-def stream_first_seen_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.first_seen(advert_files(spark, data_dir))
+def advert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every advert's periods of unchanged fields."""
+    return vacancies.advert_history(parsed(spark, data_dir, keep=("modified_at",)))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,18 +157,35 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.late_arrivals(versions.first_files(dated, F.col("date_text")))
 
 
-def yearly_share_of_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship summary over the newest version of every saved advert."""
-    latest = latest_versions(spark, data_dir)
-    return trends.yearly_share(classify.drop_untitled(latest), read_terms(spark, data_dir))
+# ----------------------------------------------------- offers, time open
+
+def closing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.closing_windows(read_table(spark, data_dir, "detail_files"))
+
+
+def open_vacancies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.open_vacancies_by_month(read_table(spark, data_dir, "detail_files"), read_terms(spark, data_dir))
+
+
+def hours_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.hours_mix(read_table(spark, data_dir, "detail_files"), read_terms(spark, data_dir))
+
+
+def contract_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vacancies.contract_type_mix(advert_files(spark, data_dir), read_terms(spark, data_dir))
+
 
+# ------------------------------------------------------- near duplicates
 
 def near_duplicate_adverts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different adverts whose newest pages carry almost the same text."""
-    chosen = latest_versions(spark, data_dir).select("file_path")
-    pages = (advert_files(spark, data_dir).join(chosen, on="file_path", how="left_semi")
-             .select(F.col("file_name").alias("filename"), extract.decode_page(F.col("content")).alias("text")))
-    return similarity.near_duplicate_pairs(similarity.shingle_sets(pages), threshold=threshold)
+    files = advert_files(spark, data_dir).where(extract.is_advert(F.col("file_name")))
+    newest = (files.groupBy(F.col("file_name").alias("filename"))
+              .agg(F.max(F.struct("modified_at", "file_path")).alias("v")).select("filename", "v.file_path"))
+    pages = files.select("file_path", extract.decode_page(F.col("content")).alias("text"))
+    # Shingles are made in the scan, so the join moves them and no page.
+    sets = similarity.shingle_sets(pages, key="file_path").join(newest, "file_path").select("filename", "shingles")
+    return similarity.near_duplicate_pairs(sets, threshold=threshold)
 
 
 # -------------------------------------------------------------- models

@@ -2,23 +2,23 @@
 
 Layout under ``table_dir``:
 
-* ``parts/crawl=<name>/`` — the folder's per-advert partial state (newest
-  version, file count, first and last save), written with a dynamic
-  partition overwrite, so re-running a folder replaces exactly its own part;
-* ``done/crawl=<name>/`` — the folder's commit record, written only after
-  its part is complete.
-
-A folder counts only once its commit record exists, so a stop at any point
-leaves a consistent table: on restart, folders without a record are
-(re)processed and folders with one are skipped. Because every file belongs
-to exactly one folder and partial states merge associatively (max of a
-struct led by modified_at and path, sums and min/max of counts), the table
-after all folders equals the batch newest-version table whatever the stops.
+* ``parts/part=<id>/``: the per-advert partial state of one crawl folder (newest
+  version, file count, first and last save), always written to a new place;
+* ``done/``: one record per commit, naming the crawl folder and its part.
+
+A folder's files count only through its newest record, and that record is one small file
+written after the part is complete. So a stop at any point, a repeated folder included,
+leaves the table as it was after the last commit. On restart, folders with a record are
+skipped. Because every file belongs to exactly one folder and partial states merge
+associatively (max of a struct led by modified_at and path, sums and min/max of counts),
+the table after all folders equals the batch newest-version table whatever the stops.
 The table is read by merging the committed parts.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -41,74 +41,66 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def done_crawls(spark: SparkSession, table_dir: str) -> set[str]:
-    """Crawl folders whose upsert has been committed (one row per folder)."""
+def committed_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The part that holds each committed crawl folder (one entry per folder)."""
     path = f"{table_dir.rstrip('/')}/done"
     if not _exists(spark, path):
-        return set()
-    return {r.crawl for r in spark.read.parquet(path).select("crawl").distinct().collect()}
+        return {}
+    newest = spark.read.parquet(path).groupBy("crawl").agg(F.max_by("part", "committed_ns").alias("part"))
+    return {r.crawl: r.part for r in newest.collect()}
 
 
-def upsert_folders(files: DataFrame, markers: Sequence[Marker], table_dir: str,
-                   folders: Sequence[str]) -> None:
-    """Parse the files of ``folders`` and commit their parts, then their records."""
+def _record(spark: SparkSession, table_dir: str, crawl: str, part: str) -> None:
+    record = spark.createDataFrame([(crawl, part, time.time_ns())], "crawl string, part string, committed_ns long")
+    record.coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/done")
+
+
+def upsert_folders(files: DataFrame, markers: Sequence[Marker], table_dir: str, folders: Sequence[str]) -> None:
+    """Parse the files of ``folders`` in one job, then commit the folders one at a time, in order."""
     spark = files.sparkSession
-    root = table_dir.rstrip("/")
-    batch = files.where(F.col("crawl").isin(list(folders)))
-    parsed = extract.parse_adverts(batch, markers, keep=("crawl", "modified_at"))
-    parts = versions.version_partials(parsed, by=("crawl",))
-    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl").parquet(f"{root}/parts"))
-    records = spark.createDataFrame([(c, len(folders)) for c in folders], "crawl string, group_size int")
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl").parquet(f"{root}/done"))
+    staging = work_dir(spark, "parsed-crawls")
+    parsed = extract.parse_adverts(files.where(F.col("crawl").isin(list(folders))), markers, keep=("crawl", "modified_at"))
+    parsed.withColumn("folder", F.col("crawl")).write.partitionBy("folder").parquet(staging)
+    parsed = spark.read.schema(parsed.schema.add("folder", "string")).parquet(staging)
+    for crawl in folders:
+        part = uuid.uuid4().hex
+        state = versions.version_partials(parsed.where(F.col("folder") == crawl))
+        state.write.parquet(f"{table_dir.rstrip('/')}/parts/part={part}")
+        _record(spark, table_dir, crawl, part)
 
 
 def run_upserts(spark: SparkSession, files: DataFrame, markers: Sequence[Marker], table_dir: str,
-                folders_per_commit: int = 1, max_commits: int | None = None) -> list[str]:
+                max_commits: int | None = None) -> list[str]:
     """Process uncommitted crawl folders in ascending order; returns the folders committed.
 
-    ``max_commits`` stops early (as a scheduler or a failure would); calling
-    again continues where the last committed folder left off.
+    ``max_commits`` stops early (as a scheduler would); calling again continues after
+    the last committed folder.
     """
-    done = done_crawls(spark, table_dir)
+    done = committed_parts(spark, table_dir)
     # One row per crawl folder: the driver holds folder names, never rows.
-    all_folders = sorted(r.crawl for r in files.select("crawl").distinct().collect())
-    todo = [c for c in all_folders if c not in done]
-    committed: list[str] = []
-    for i in range(0, len(todo), max(1, folders_per_commit)):
-        if max_commits is not None and i // max(1, folders_per_commit) >= max_commits:
-            break
-        group = todo[i:i + folders_per_commit]
-        upsert_folders(files, markers, table_dir, group)
-        committed.extend(group)
-    return committed
+    todo = sorted(r.crawl for r in files.select("crawl").distinct().collect() if r.crawl not in done)[:max_commits]
+    if todo:
+        upsert_folders(files, markers, table_dir, todo)
+    return todo
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed listings table: committed parts merged per advert."""
-    root = table_dir.rstrip("/")
-    done = done_crawls(spark, table_dir)
-    parts = spark.read.parquet(f"{root}/parts").where(F.col("crawl").isin(sorted(done)))
-    return versions.finish_versions(versions.merge_partials(parts))
+    parts = sorted(committed_parts(spark, table_dir).values())
+    stored = spark.read.parquet(f"{table_dir.rstrip('/')}/parts").where(F.col("part").isin(parts))
+    return versions.finish_versions(versions.merge_partials(stored))
 
 
-def incremental_listings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                                folders_per_commit: int = 24) -> DataFrame:
+def incremental_listings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Build the keyed table folder by folder, stopping halfway and restarting.
 
-    The first pass commits half of the folder groups and stops, the second
-    pass resumes from the commit records, and a third re-runs the last
-    committed group to show that a repeated folder changes nothing.
+    The first pass stops after half of the folders, the second resumes from the commit
+    records, and the last folder is then processed again, which changes nothing.
     """
     table_dir = table_dir or work_dir(spark, "listings-table")
-    files = advert_files(spark, data_dir)
-    markers = read_markers(spark, data_dir)
-    n_folders = files.select("crawl").distinct().count()
-    groups = -(-n_folders // folders_per_commit)
-    first = run_upserts(spark, files, markers, table_dir, folders_per_commit, max_commits=max(1, groups // 2))
-    rest = run_upserts(spark, files, markers, table_dir, folders_per_commit)
-    last = (rest or first)[-folders_per_commit:]
-    if last:
-        upsert_folders(files, markers, table_dir, last)
+    files, markers = advert_files(spark, data_dir), read_markers(spark, data_dir)
+    half = files.select("crawl").distinct().count() // 2
+    first = run_upserts(spark, files, markers, table_dir, max_commits=half)
+    rest = run_upserts(spark, files, markers, table_dir)
+    upsert_folders(files, markers, table_dir, (rest or first)[-1:])
     return read_table(spark, table_dir)

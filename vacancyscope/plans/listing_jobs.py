@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyscope.functions.dates import parse_placed_on
-from vacancyscope.operators import classify, employers, learn, salaries, snapshots, titles, trends
+from vacancyscope.operators import classify, employers, learn, salaries, snapshots, titles, trends, vacancies
 from vacancyscope.operators.ordering import with_positions
 from vacancyscope.sources import snapshots as snap
 from vacancyscope.sources.tables import listing_rows, read_terms
@@ -310,3 +310,8 @@ def merge_all_snapshots_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title families found by clustering the words of every stored title."""
     return learn.title_clusters(typed(spark, data_dir))
+
+
+def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How both yearly indicators changed from one snapshot to the next."""
+    return vacancies.indicator_revisions(typed(spark, data_dir), read_terms(spark, data_dir))

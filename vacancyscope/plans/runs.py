@@ -4,7 +4,8 @@
 * merge run: two snapshots -> a dated merged snapshot + difference counts;
 * analysis run: the chosen snapshot -> flagged rows, matches, yearly summary,
   plus salary comparison, date histogram and stage counts;
-* flagship run: saved files -> newest version per advert -> yearly summary.
+* flagship run: saved files -> newest version per advert -> yearly summary;
+* history update: folders of pages and listings CSV files -> merged CSV -> analysis.
 
 Each run writes under ``out_dir``; the ``(spark, data_dir)`` entry points
 use a fresh folder below the session's shared checkpoint folder. Wide
@@ -16,6 +17,7 @@ pages) and lets several outputs share one parse.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,9 @@ from vacancyscope.operators import classify, employers, extract, salaries, snaps
 from vacancyscope.plans import listing_jobs
 from vacancyscope.session import work_dir
 from vacancyscope.sources import snapshots as snap
-from vacancyscope.sources.tables import advert_files, listing_rows, read_markers, read_terms
+from vacancyscope.sources.folders import saved_listings, saved_pages
+from vacancyscope.sources.tables import (Marker, SearchTerms, advert_files, listing_rows, read_markers,
+                                         read_terms)
 
 
 def today() -> str:
@@ -65,23 +69,9 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("n_matched", T.LongType()), T.StructField("pct_matched", T.DoubleType())])
 
 
-def analyse_listings(spark: SparkSession, data_dir: str, out_dir: str,
-                     source_file: str | None = None) -> AnalysisRun:
-    """Run the analysis on the chosen snapshot (or ``source_file``) and write its tables."""
-    terms = read_terms(spark, data_dir)
-    typed = snap.typed_listings(listing_rows(spark, data_dir))
-    if source_file is None:
-        chosen = snap.choose_snapshot(typed)
-        if chosen is None:
-            raise ValueError("no listings snapshot to analyse")
-        source_file, _, label_date = chosen
-    else:
-        label_date = (typed.where(F.col("source_file") == source_file)
-                      .select(F.max("snapshot_date").alias("d")).first().d)
-    label = label_date.isoformat() if label_date is not None else today()
-    rows = typed.where(F.col("source_file") == source_file)
-    out = out_dir.rstrip("/")
-
+def analyse_rows(rows: DataFrame, terms: SearchTerms, label: str, out_dir: str) -> AnalysisRun:
+    """Analyse the typed ``rows`` of one snapshot and write every table of the analysis."""
+    spark, out = rows.sparkSession, out_dir.rstrip("/")
     titled = _stage(classify.drop_untitled(rows).select(*listing_jobs.ANALYSIS_COLUMNS),
                     f"{out}/_titled_{label}.parquet")
     flagged = classify.flag_terms(titled, terms.include)
@@ -98,8 +88,29 @@ def analyse_listings(spark: SparkSession, data_dir: str, out_dir: str,
         F.count_if(F.col("job_title").isNotNull()).alias("n_titled"),
         F.count_if(F.col("job_title").isNotNull() & F.col("year").isNotNull()).alias("n_with_year"),
         F.count_if(F.col("job_title").isNotNull() & classify.matches(terms)).alias("n_matched"))
-    return AnalysisRun(label, summary_back, salaries.salary_comparison(titled, classify.matches(terms)),
-                       trends.date_histogram(dated, terms), stage, paths)
+    return AnalysisRun(
+        label, summary_back,
+        _stage(salaries.salary_comparison(titled, classify.matches(terms)), f"{out}/salary_comparison_{label}.parquet"),
+        _stage(trends.date_histogram(dated, terms), f"{out}/date_histogram_{label}.parquet"),
+        _stage(stage, f"{out}/stage_counts_{label}.parquet"), paths)
+
+
+def analyse_listings(spark: SparkSession, data_dir: str, out_dir: str,
+                     source_file: str | None = None) -> AnalysisRun:
+    """Run the analysis on the chosen snapshot (or ``source_file``) and write its tables."""
+    terms = read_terms(spark, data_dir)
+    typed = snap.typed_listings(listing_rows(spark, data_dir))
+    if source_file is None:
+        chosen = snap.choose_snapshot(typed)
+        if chosen is None:
+            raise ValueError("no listings snapshot to analyse")
+        source_file, _, label_date = chosen
+    else:
+        label_date = (typed.where(F.col("source_file") == source_file)
+                      .select(F.max("snapshot_date").alias("d")).first().d)
+    label = label_date.isoformat() if label_date is not None else today()
+    rows = typed.where(F.col("source_file") == source_file)
+    return analyse_rows(rows, terms, label, out_dir)
 
 
 def analyse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,9 @@ def merge_listings(spark: SparkSession, data_dir: str, out_dir: str, left: str |
     lhs, rhs = listing_jobs.diff_sides(spark, data_dir, left, right)
     merged = _stage(snapshots.merge_snapshots(lhs, rhs), f"{out_dir.rstrip('/')}/_merged.parquet")
     path = snap.write_listings_csv(merged, out_dir, "merged", run_date or today())
-    return MergeRun(merged, snapshots.diff_counts(lhs, rhs), snapshots.diff_counts_by_year(lhs, rhs), path)
+    out = out_dir.rstrip("/")
+    return MergeRun(merged, _stage(snapshots.diff_counts(lhs, rhs), f"{out}/diff_counts.parquet"),
+                    _stage(snapshots.diff_counts_by_year(lhs, rhs), f"{out}/diff_counts_by_year.parquet"), path)
 
 
 def merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +199,8 @@ def parse_files(spark: SparkSession, data_dir: str, out_dir: str, run_date: str
                                    keep=("crawl", "modified_at"))
     staged = _stage(parsed, f"{out}/_parsed.parquet")
     path = snap.write_listings_csv(staged, out, "parsed", run_date or today())
-    return ParseRun(staged.select(*extract.PARSED_COLUMNS), versions.ingest_audit(staged), path)
+    audit = _stage(versions.ingest_audit(staged), f"{out}/ingest_audit.parquet")
+    return ParseRun(staged.select(*extract.PARSED_COLUMNS), audit, path)
 
 
 def parse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +248,33 @@ def files_to_yearly_share(spark: SparkSession, data_dir: str, out_dir: str,
 
 def adverts_to_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_to_yearly_share(spark, data_dir, work_dir(spark, "flagship")).summary
+
+
+# ------------------------------------------------------ history update
+
+def update_history(spark: SparkSession, pages_dir: str, listings_dir: str, markers: Sequence[Marker],
+                   terms: SearchTerms, out_dir: str, run_date: str | None = None) -> AnalysisRun:
+    """Parse the pages of every crawl below ``pages_dir``, add them to the present listings, analyse the result.
+
+    The listings to start from are the CSV in ``listings_dir`` that an analysis run would choose.
+    Each crawl's listings are written as CSV below ``parsed``, then added in order of the
+    crawls' names; an advert keeps its rows from the first CSV that has it. The merged
+    CSV is written and read back for the analysis. To update again, put it into ``listings_dir``.
+    """
+    out, label = out_dir.rstrip("/"), run_date or today()
+    parsed = extract.parse_adverts(saved_pages(spark, pages_dir), markers, keep=("crawl",))
+    cells = parsed.select("crawl", *snap.csv_columns())
+    cells.write.mode("error").options(**snap.CSV_WRITE_OPTIONS).partitionBy("crawl").csv(f"{out}/parsed")
+    crawls = snap.read_cells(spark, f"{out}/parsed/*")
+    crawl = F.url_decode(F.regexp_extract("_metadata.file_path", r"/crawl=([^/]*)/", 1))
+
+    present = saved_listings(spark, listings_dir)
+    chosen = snap.choose_snapshot(snap.typed_listings(present))
+    present = present.where(F.col("source_file") == chosen[0]) if chosen else present.limit(0)
+    added = crawls.select(crawl.alias("source_file"), *snap.cell_columns())
+    # The present listings come first, whatever the crawls are called.
+    complete = [snapshots.drop_incomplete(snap.typed_listings(rows))
+                .withColumn("place", F.struct(F.lit(i).alias("i"), "source_file")) for i, rows in enumerate((present, added))]
+    merged = snapshots.merge_in_order(complete[0].union(complete[1]), "place")
+    path = snap.write_listings_csv(merged, out, "merged", label)
+    return analyse_rows(snap.typed_listings(snap.read_listings_csv(spark, path)), terms, label, out)

@@ -143,7 +143,7 @@ def latest_snapshot(typed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV I/O
 
-_CSV_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -180,6 +180,11 @@ def _csv_value(name: str) -> F.Column:
     return F.when(F.instr(plain, "E") > 0, F.regexp_replace(fixed, r"\.$", ".0")).otherwise(plain)
 
 
+def csv_columns() -> list[F.Column]:
+    """The cells of listings, under the names of the CSV header."""
+    return [_csv_value(c).alias(h) for c, h in zip(LISTING_FIELDS, CSV_HEADER)]
+
+
 def write_listings_csv(listings: DataFrame, folder: str, kind: str, run_date: str) -> str:
     """Write listings as a dated CSV snapshot with the listings header.
 
@@ -188,11 +193,21 @@ def write_listings_csv(listings: DataFrame, folder: str, kind: str, run_date: st
     own part file below the snapshot's name.
     """
     path = f"{folder.rstrip('/')}/{snapshot_file_name(kind, run_date)}"
-    out = listings.select(*[_csv_value(c).alias(h) for c, h in zip(LISTING_FIELDS, CSV_HEADER)])
-    out.write.mode("error").options(**_CSV_WRITE_OPTIONS).csv(path)
+    listings.select(*csv_columns()).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of listings CSV files as text, in columns named as in their header."""
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in CSV_HEADER])
+    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
+
+
+def cell_columns() -> list[F.Column]:
+    """The columns of ``read_cells`` under their names in ``listing_rows``."""
+    return [F.col(f"`{h}`").alias(c) for c, h in zip(LISTING_FIELDS, CSV_HEADER)]
+
+
 def read_listings_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
     """Read a listings CSV back as untyped cells in the ``listing_rows`` layout.
 
@@ -200,7 +215,4 @@ def read_listings_csv(spark: SparkSession, path: str, source_file: str | None =
     it. ``source_file`` defaults to the last component of ``path``.
     """
     name = source_file or path.rstrip("/").rsplit("/", 1)[-1]
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in CSV_HEADER])
-    raw = spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
-    return raw.select(F.lit(name).alias("source_file"),
-                      *[F.col(f"`{h}`").alias(c) for c, h in zip(LISTING_FIELDS, CSV_HEADER)])
+    return read_cells(spark, path).select(F.lit(name).alias("source_file"), *cell_columns())
