@@ -51,8 +51,9 @@ def committed_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
 
 
 def _record(spark: SparkSession, table_dir: str, crawl: str, part: str) -> None:
-    record = spark.createDataFrame([(crawl, part, time.time_ns())], "crawl string, part string, committed_ns long")
-    record.coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/done")
+    record = spark.range(0, 1, numPartitions=1).select(
+        F.lit(crawl).alias("crawl"), F.lit(part).alias("part"), F.lit(time.time_ns()).alias("committed_ns"))
+    record.write.mode("append").parquet(f"{table_dir.rstrip('/')}/done")
 
 
 def upsert_folders(files: DataFrame, markers: Sequence[Marker], table_dir: str, folders: Sequence[str]) -> None:
