@@ -139,10 +139,12 @@ def _arrive(spark, rows, work: str, name: str) -> None:
 
 def test_weekly_postings_drops_files_for_closed_weeks(spark):
     work = tempfile.mkdtemp(prefix="stream-late-")
-    _arrive(spark, [_dated_page("AAA101", "2020-01-07"), _dated_page("AAA102", "2020-03-10")], work, "b1")
+    _arrive(spark, [_dated_page("AAA101", "2020-01-07"), _dated_page("AAA102", "2020-03-10"),
+                    _dated_page("AAA105", "2029-03-10")], work, "b1")
     paths = ingest.StreamPaths(f"{work}/ckpt", f"{work}/out")
     ingest.weekly_postings_ingest(ingest.advert_file_stream(spark, f"{work}/in"), paths, lateness="7 days")
-    # Arrives after the week of 6 January has closed: dropped. The March week stays open.
+    # Arrives after the week of 6 January has closed: dropped. The March week stays open, as a
+    # date in the file's future doesn't count.
     _arrive(spark, [_dated_page("AAA103", "2020-01-08"), _dated_page("AAA104", "2020-03-11")], work, "b2")
     ingest.weekly_postings_ingest(ingest.advert_file_stream(spark, f"{work}/in"), paths, lateness="7 days")
     weeks = {r.week_start: r.n_adverts for r in ingest.weekly_table(spark, paths.output).collect()}
