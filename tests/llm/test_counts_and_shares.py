@@ -104,6 +104,17 @@ def test_statistics_and_verdicts(spark):
     assert text_outliers.judge_documents(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_outliers_of_small_sources(spark):
+    """Texts full of symbols are made up here: alone in their source, and in a language of few documents."""
+    random.seed(4)
+    line = lambda mark: " ".join("".join(random.choices("etaoinshr", k=random.randint(2, 8))) + mark for _ in range(90))
+    rows = [(i, line(""), "en", "large") for i in range(60)] + [(100 + i, line(""), "en", f"small {i}") for i in range(9)]
+    rows += [(200, line("%%%"), "en", "alone"), (201, line("%%%"), "fr", "alone"), (202, line(""), "fr", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = text_outliers.judge_documents(docs, ["doc_id"]).collect()
+    assert len(found) == len(rows) and {r["doc_id"] for r in found if not r["kept"]} == {200, 201}
+
+
 def test_shards_are_even_and_gapless(docs):
     placed = sharding.shard_documents(docs, ["doc_id", "size"], 5).collect()
     assert len(placed) == len(_rows())

@@ -6,6 +6,8 @@ minimum covariance determinant gives a centre and a covariance that outliers can
 starting from medians, the share ``CORE`` of the documents nearest to the centre is taken,
 their mean and covariance become the new estimate, and so on until the determinant stops
 falling. Documents at a large Mahalanobis distance from their group's centre are rejected.
+A few documents are no measure of what is usual, so a group of less than ``LEAST_GROUP`` is
+judged by the estimate of its whole language, or of all documents if the language is small too.
 
 Everything is built from Spark's own functions. Statistics never leave their row, and a group
 is only ever seen through sums and sketches, so one that holds a third of all rows is no
@@ -13,7 +15,8 @@ special case.
 
 Defined results for odd input: a null text has no words and fails the fixed rules; rows
 without a language or source form groups of their own; a group with nothing but equal rows
-keeps them; repeated rows are judged one by one.
+keeps them; repeated rows are judged one by one. A whole collection of less than
+``LEAST_GROUP`` documents has only itself to be judged by.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ LEAST_WORDS = 10
 #: Share of a group's documents from which centre and covariance are taken, and what makes the
 #: covariance of that share of five normal variables come out right.
 CORE, CORE_SCALE = 0.75, 1.41
+#: Documents from which a group has an estimate of its own: five for each statistic.
+LEAST_GROUP = 25
 #: Standard deviations below which a difference means nothing, for each transformed statistic.
 RESOLUTION = (0.5, 0.1, 0.25, 0.5, 0.7)
 #: Squared distance beyond which a document is rejected.
@@ -141,14 +146,32 @@ def usual_documents(rows: DataFrame) -> DataFrame:
         best, volume = found, now
 
 
+def _estimates_for(rows: DataFrame) -> DataFrame:
+    """Per ``group``: the estimate it is judged by (``usual``), and those that its documents count for (``feeds``)."""
+    sizes = written(rows.groupBy("group", "language").agg(F.count("*").alias("n")), "group-sizes")
+    languages = sizes.groupBy("language").agg(F.sum("n").alias("language_n"), F.min("n").alias("least"))
+    own, wide = F.col("n") >= LEAST_GROUP, F.col("language_n") >= LEAST_GROUP
+    small_language = not languages.where(~wide).isEmpty()
+    feeds = F.array(F.when(own, F.col("group")), F.when(wide & (F.col("least") < LEAST_GROUP), F.col("language")),
+                    F.when(F.lit(small_language), F.lit("all")))
+    return sizes.join(languages, "language").select(
+        "group", F.when(own, F.col("group")).when(wide, F.col("language")).otherwise("all").alias("usual"),
+        F.array_compact(feeds).alias("feeds"))
+
+
 def judge_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Statistics of each row with base_failed, its squared ``distance`` from what is usual, and kept."""
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(100 * MOST_REPEATED))
-    keyed = docs.select(*docs.columns, F.struct("lang", "source").alias("_group")) if "_group" not in docs.columns else docs
-    stats = text_statistics(keyed, [*keep, "_group"])
-    stats = written(stats.select("*", F.to_json("doc._group").alias("group"), failed.alias("base_failed"))
+    stats = text_statistics(docs.withColumn("_group", F.struct("lang", "source")), [*keep, "_group"])
+    language = F.concat(F.lit("language "), F.to_json(F.struct("doc._group.lang")))
+    stats = written(stats.select("*", F.to_json("doc._group").alias("group"), language.alias("language"),
+                                 failed.alias("base_failed"))
                     .withColumn("x", F.when(~F.col("base_failed"), _vector())), "text-statistics")
-    usual = usual_documents(stats.where("not base_failed").select("group", "x"))
+    passed = stats.where("not base_failed")
+    chosen = written(_estimates_for(passed), "chosen-estimates")
+    usual = usual_documents(written(passed.join(chosen, "group").select(F.explode("feeds").alias("group"), "x"),
+                                    "text-vectors"))
+    usual = chosen.select("group", "usual").join(usual.withColumnRenamed("group", "usual"), "usual").drop("usual")
     judged = stats.join(usual, "group", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
     return judged.select(*[F.col("doc")[c].alias(c) for c in keep], "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "distance",
