@@ -5,6 +5,7 @@ import re
 
 import xxhash
 
+import corpus_pipeline
 from vacancyscope.llm import decontaminate, simhash
 
 SCHEMA = "doc_id long, text string"
@@ -41,6 +42,16 @@ def test_groups_match_all_comparisons(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, a shared id, and groups in which no row has an id."""
+    rows = [(1, "a b c d")] * 3 + [(2, "a b c d"), (None, "a b c d"), (3, "e f g h"), (3, "i j k l")]
+    rows += [(None, "m n o p")] * 2 + [(None, "q r s t")] * 2 + [(None, None), (None, "")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
+        (0, ""), (0, "m n o p"), (0, "q r s t"), (1, "a b c d"), (3, "e f g h"), (3, "i j k l")]
+
+
 def test_vantage_tree_finds_every_close_pair(spark):
     """A sample of many fingerprints, so that the tree has several levels and boundary rings."""
     random.seed(9)

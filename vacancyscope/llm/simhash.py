@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancyscope.llm.repeats import as_bytes
@@ -55,14 +55,12 @@ def _fingerprint(words: list[bytes], shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and 64-bit ``fingerprint`` of each text; A-Z count as a-z."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = [_fingerprint(text.lower().split(), shingle) for text in as_bytes(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fingerprint long")
+def fingerprints(docs: DataFrame, keep: list[str | Column], shingle: int = 3) -> DataFrame:
+    """The ``keep`` columns and 64-bit ``fingerprint`` of each text; A-Z count as a-z."""
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.lower().split(), shingle) for text in as_bytes(texts)], pa.int64())
+    return docs.select(*keep, fingerprint("text").alias("fingerprint"))
 
 
 def _distance(marks: np.ndarray, point: np.uint64) -> np.ndarray:
@@ -190,13 +188,32 @@ def components(links: DataFrame) -> DataFrame:
         links = narrow
 
 
+def _rooted(marked: DataFrame, first: str, bits: int) -> DataFrame:
+    """Each distinct fingerprint, the smallest ``first`` of its rows, and the ``root`` that names its group."""
+    distinct = written(marked.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    groups = components(close_links(distinct.select("fingerprint"), bits))
+    return (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
+            .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
+    """One row of ``docs`` from each group of close fingerprints: that with the smallest id.
+
+    Rows are numbered, as they may share an id or have none. A row with an id goes before those
+    without; among equal ids the text's hash decides.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"),
+                     F.monotonically_increasing_id().alias("row"))
+    rows = docs.select(F.struct("*").alias("doc"), "text", order.alias("order"))
+    marked = written(fingerprints(rows, ["doc", "order"], shingle), "fingerprinted-documents")
+    chosen = _rooted(marked, "order", bits).groupBy("root").agg(F.min("first")["row"].alias("row"))
+    return marked.join(chosen, F.col("order.row") == F.col("row"), "left_semi").select("doc.*")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """doc_id, fingerprint and component_id: the smallest id reachable over close fingerprints."""
-    marked = written(fingerprints(docs, shingle), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    groups = components(close_links(distinct.select("fingerprint"), bits))
-    rooted = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    marked = written(fingerprints(docs, [F.col("doc_id").cast("long")], shingle), "fingerprints")
+    rooted = _rooted(marked, "doc_id", bits)
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return (marked.join(rooted.join(ids, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
