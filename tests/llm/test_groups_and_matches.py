@@ -88,3 +88,16 @@ def test_benchmark_passages_and_offsets(spark, monkeypatch):
     parts = {r["doc_id"]: r for r in decontaminate.find_benchmark_passages(docs, benchmark).collect()}
     assert {i: (r["n_words"], r["hits"], r["items"]) for i, r in parts.items()} == {
         i: (r["n_words"], r["hits"], r["items"]) for i, r in found.items()}
+
+
+def test_benchmark_rows_without_own_ids(spark, monkeypatch):
+    """Each row is searched by itself, whatever the size of the benchmark."""
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, item), (None, item.replace("one", "none").replace("six", "sixth")), (4, item), (4, item), (4, "clean")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    benchmark = spark.createDataFrame([(1, item), (2, "four five six"), (3, "seven eight"), (4, "none")], "item_id long, text string")
+    plain = lambda found: sorted(map(str, found.collect()))
+    whole = plain(decontaminate.find_benchmark_passages(docs, benchmark))
+    assert len(whole) == len(rows)
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 3)
+    assert plain(decontaminate.find_benchmark_passages(docs, benchmark)) == whole
