@@ -28,9 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = decontaminate.find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
-    tainted = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_tainted"))
-    return docs.join(tainted, F.col("doc_id").eqNullSafe(F.col("_tainted")), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = decontaminate.find_benchmark_passages(rows, table(spark, sf_dir, "benchmark"), keep=("doc",))
+    return found.where(F.size("hits") == 0).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

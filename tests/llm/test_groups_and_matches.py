@@ -101,3 +101,12 @@ def test_benchmark_rows_without_own_ids(spark, monkeypatch):
     assert len(whole) == len(rows)
     monkeypatch.setattr(decontaminate, "PART_WORDS", 3)
     assert plain(decontaminate.find_benchmark_passages(docs, benchmark)) == whole
+
+
+def test_clean_rows_stay_beside_leaked_ones(spark, tmp_path):
+    """A clean row stays, though one with the same id, or also without one, holds a passage."""
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(None, item), (None, "nothing of it"), (4, item), (4, "clean")]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert {tuple(r) for r in clean} == {rows[1], rows[3]} and len(clean) == 2
