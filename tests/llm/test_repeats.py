@@ -71,6 +71,19 @@ def test_no_documents_and_repeated_rows(spark):
     assert {d for d, _ in removed} == {None, 1} and len(removed) == 2
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    """Each text loses its own repeats only, and a repeated row counts once."""
+    line = lambda letter, n: " ".join(f"{letter}{i}" for i in range(100, 100 + n))
+    p, q = line("p", 40), line("q", 40)
+    rows = [(None, f"{p} {line('a', 30)}", 0, 0)] * 2 + [(None, f"{q} {q}", 40, len(q)), (None, line("b", 200), 0, 0)]
+    rows += [(9, f"{p} {line('c', 30)}", 40, len(p) + 1), (9, "d e", 0, 0), (9, line("f", 90), 0, 0)]
+    docs = spark.createDataFrame([(i, text, "") for i, text, *_ in rows], SCHEMA).repartition(3)
+    found = repeated_passages.remove_repeated_passages(docs, 20).collect()
+    assert sorted((r["n_words"], r["n_removed"]) for r in found) == sorted((len(t.split()), n) for _, t, n, _ in rows)
+    found = repeated_bytes.remove_repeated_bytes(docs, 100).collect()
+    assert sorted((r["n_bytes"], r["n_removed"]) for r in found) == sorted((len(t), n) for _, t, _, n in rows)
+
+
 def test_columnwise_transform_sorts_all_suffixes():
     random.seed(1)
     for _ in range(40):

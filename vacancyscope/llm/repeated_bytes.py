@@ -13,8 +13,9 @@ anchor are spread over several collections, the windows still standing are compa
 once more by an aggregate, so no group has to fit into a task.
 
 Defined results for odd input: a null text has no bytes; texts shorter than ``width``
-lose nothing; an empty table gives an empty result. ``doc_id`` names a document: rows
-that repeat both id and text are one document, and a null id sorts before all others.
+lose nothing; an empty table gives an empty result. Id and text name a document:
+rows that repeat both are one document, different texts under one id or none are different
+documents, ordered by their hash, and a null id sorts before all others.
 Other columns are ignored.
 """
 
@@ -39,7 +40,7 @@ ANCHOR_BYTES = 32
 LARGEST_GROUP = 10_000
 #: Segments in one transform; few enough for its columns to stay in a processor's cache.
 COLLECTION = 1000
-_FOUND = "doc_id long, start int, end int, anchor long, window long"
+_FOUND = "doc_id long, text_hash long, start int, end int, anchor long, window long"
 
 
 def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +58,12 @@ def _segments(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
                       in zip(repeats.as_bytes(batch["text"]), starts, sizes) for s, n in zip(start, size)]
             row = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), pa.array(np.concatenate(starts).astype(np.int32)),
+                [*[batch[c].take(pa.array(row)) for c in ("doc_id", "text_hash")],
+                 pa.array(np.concatenate(starts).astype(np.int32)),
                  batch["anchor"].flatten(), batch["branches"].flatten(), pa.array(pieces, pa.binary())],
-                names=["doc_id", "start", "anchor", "branches", "piece"])
+                names=["doc_id", "text_hash", "start", "anchor", "branches", "piece"])
     return (repeats.with_lists(docs, paths, ["start", "windows", "anchor", "branches"], "inner")
-            .mapInArrow(cut, "doc_id long, start int, anchor long, branches int, piece binary"))
+            .mapInArrow(cut, "doc_id long, text_hash long, start int, anchor long, branches int, piece binary"))
 
 
 def _compare(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,11 +122,20 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     yield from (rows for rows in rest if rows.num_rows)
 
 
+def _in_order(rows: pa.Table) -> pa.Table:
+    """Segments in the order of their documents; those of a repeated row come once."""
+    order = [("doc_id", "ascending"), ("text_hash", "ascending"), ("start", "ascending")]
+    rows = rows.take(pc.sort_indices(rows, order, null_placement="at_start")).combine_chunks()
+    keys = [pc.is_null(rows["doc_id"]), pc.fill_null(rows["doc_id"], 0), rows["text_hash"], rows["start"]]
+    new = np.ones(rows.num_rows, bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in map(pa.ChunkedArray.to_numpy, keys)], axis=0)
+    return rows if new.all() else rows.filter(pa.array(new)).combine_chunks()
+
+
 def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
     """Repeated spans within each collection, and single windows that others may still repeat."""
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("start", "ascending")], null_placement="at_start")
-        rows = rows.take(order).combine_chunks()
+        rows = _in_order(rows)
         pieces, start, anchor = rows["piece"].to_pylist(), rows["start"].to_numpy(), rows["anchor"].to_numpy()
         _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
         whole = size[group] >= rows["branches"].to_numpy()
@@ -145,25 +156,25 @@ def _later_bytes(segments: DataFrame, width: int) -> DataFrame:
         data, ends = _bytes(pieces)
         window = fingerprints(data, (width,))[0].view(np.int64)[(np.append(0, ends)[owner] + offset)[left]]
         return pa.RecordBatch.from_arrays(
-            [rows["doc_id"].combine_chunks().take(pa.array(doc[owner[found]])), pa.array(begin.astype(np.int32)),
+            [*[rows[c].combine_chunks().take(pa.array(doc[owner[found]])) for c in ("doc_id", "text_hash")], pa.array(begin.astype(np.int32)),
              pa.array((begin + length).astype(np.int32)), pa.array(anchor[owner[found]]),
              pa.array(np.concatenate([np.zeros(len(head), np.int64), window]), mask=np.arange(len(found)) < len(head))],
-            names=["doc_id", "start", "end", "anchor", "window"])
+            names=["doc_id", "text_hash", "start", "end", "anchor", "window"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(compare, _by_group(batches))
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("branches") / LARGEST_GROUP))
+    part = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.ceil(F.col("branches") / LARGEST_GROUP))
     grouped = segments.withColumn("group", F.xxhash64("anchor", part)).repartition("group")
     return grouped.sortWithinPartitions("group").mapInArrow(scan, _FOUND)
 
 
 def repeated_byte_spans(docs: DataFrame, width: int = 100) -> DataFrame:
-    """Byte spans (doc_id, start, end) whose every string of ``width`` bytes also starts earlier."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    """Byte spans (doc_id, text_hash, start, end) whose every string of ``width`` bytes also starts earlier."""
+    docs = repeats.named(docs)
     marked = repeats.mark_repeats(repeats.path_rows(docs, _bytes, width, ANCHOR_BYTES))
     found = written(_later_bytes(_segments(docs, marked.where("not later"), width), width), "segment-repeats")
     return (repeats.spans_of(marked, width)
-            .union(found.where("window is null").select("doc_id", "start", "end"))
+            .union(found.where("window is null").select("doc_id", "text_hash", "start", "end"))
             .union(repeats.later_windows(found.where("window is not null").drop("end"), width)))
 
 
@@ -187,7 +198,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
                  pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     spans = written(repeated_byte_spans(docs, width), "repeated-bytes")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = repeats.named(docs)
     return (repeats.with_lists(docs, spans, ["start", "end"], "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 

@@ -8,9 +8,10 @@ are opened and their edges compared one by one. Source coordinates (document and
 word) then tell the first occurrence, which stays, from later ones.
 
 Defined results for odd input: a null text has no words; texts shorter than ``width``
-words lose nothing; an empty table gives an empty result. ``doc_id`` names a document:
-rows that repeat both id and text are one document (they keep or lose the same words),
-and a null id sorts before all others. Other columns are ignored.
+words lose nothing; an empty table gives an empty result. Id and
+text name a document: rows that repeat both are one document (they keep or lose the same
+words), different texts under one id or none are different documents, ordered by their
+hash, and a null id sorts before all others. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _open_paths(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
-    """One row per edge of the given paths: doc_id, start, anchor, window."""
+    """One row per edge of the given paths: doc_id, text_hash, start, anchor, window."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks, ends = _words(repeats.as_bytes(batch["text"]))
@@ -50,16 +51,16 @@ def _open_paths(docs: DataFrame, paths: DataFrame, width: int) -> DataFrame:
             step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             at, row = np.repeat(first, size) + step, np.repeat(rows, size)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), pa.array(at.astype(np.int32)),
+                [*[batch[c].take(pa.array(row)) for c in ("doc_id", "text_hash")], pa.array(at.astype(np.int32)),
                  pa.array(np.repeat(np.concatenate(anchors), size)), pa.array(edges[at + begins[row]])],
-                names=["doc_id", "start", "anchor", "window"])
+                names=["doc_id", "text_hash", "start", "anchor", "window"])
     listed = repeats.with_lists(docs, paths, ["start", "windows", "anchor"], "inner")
-    return listed.mapInArrow(scan, "doc_id long, start int, anchor long, window long")
+    return listed.mapInArrow(scan, "doc_id long, text_hash long, start int, anchor long, window long")
 
 
 def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
-    """Word spans (doc_id, start, end) whose every window of ``width`` words also starts earlier."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    """Word spans (doc_id, text_hash, start, end) whose every window of ``width`` words also starts earlier."""
+    docs = repeats.named(docs)
     marked = repeats.mark_repeats(repeats.path_rows(docs, _words, width, ANCHOR_WORDS))
     edges = written(_open_paths(docs, marked.where("not later"), width), "branch-edges")
     return repeats.spans_of(marked, width).union(repeats.later_windows(edges, width))
@@ -84,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
                  pa.array(kept, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept"])
     spans = written(repeated_spans(docs, width), "repeated-spans")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = repeats.named(docs)
     return (repeats.with_lists(docs, spans, ["start", "end"], "left")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
