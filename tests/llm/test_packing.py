@@ -21,8 +21,9 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def tokenizer(vocabulary):
-    found = Tokenizer.from_file(vocabulary)
+def tokenizer():
+    """The same vocabulary in another library's format."""
+    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found.encode_special_tokens = True
     return found
 
@@ -31,12 +32,6 @@ def _ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from(list("aab  \n\t'sé中.1 　\x1c\x85")), max_size=40))
-def test_words_alone_give_the_ids_of_the_whole_text(tokenizer, text):
-    assert np.frombuffer(packing.text_ids(tokenizer)(text), "<u4").tolist() == _ids(tokenizer, text)
-
-
 def _rows():
     rng = np.random.default_rng(3)
     texts = [" ".join(rng.choice(["data", "of", "unlikelihood", "x1", "\n"], n)) for n in rng.integers(0, 60, 400)]

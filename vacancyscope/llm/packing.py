@@ -18,7 +18,6 @@ packed one by one; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -28,70 +27,35 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vacancyscope.llm.stages import table, written
+from vacancyscope.llm.token_ids import TextEncoder, read_ranks
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 SEQUENCE = 2048
 END = (0).to_bytes(4, "little")
-#: Rows handed back at a time, and word lengths and numbers of words remembered with their ids.
-_ROWS, _LONGEST_WORD, _WORDS = 512, 40, 300_000
-
-
-class _WordIds(dict):
-    """The ids of words with the space before them, as little-endian 32-bit numbers."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= _LONGEST_WORD:
-            if len(self) >= _WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-def text_ids(tokenizer: Tokenizer):
-    """A function from text to its ids, packed as little-endian 32-bit numbers.
-
-    Byte-level vocabularies never merge across a space that another character follows, so the
-    text is encoded word by word, and each common word only once.
-    """
-    words, space = _WordIds(tokenizer), re.compile(r" (?=\S)")
-
-    def encode(text: str) -> bytes:
-        first, *others = space.split(text)
-        return words.encode(first) + b"".join(map(words.__getitem__, others))
-    return encode
+#: Rows handed back at a time.
+_ROWS = 512
 
 
 def cut_documents(docs: DataFrame, keep: list[str], vocabulary: str, longest: int = SEQUENCE) -> DataFrame:
     """The pieces of every document: ``doc`` (a struct of the columns in ``keep``), piece, start, length
     and ids; task and place say which of the pieces of this length it is.
 
-    ``vocabulary`` is the path of a tokenizer file, read once by the driver.
+    ``vocabulary`` is the path of a rank file, read once by the driver. Ids are packed as little-endian
+    32-bit numbers.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     rows = docs.select(F.struct(*keep).alias("doc"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        encode, task, seen = text_ids(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = TextEncoder(shared.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(at, _ROWS)
                 out = []
                 for row, text in enumerate(part["text"].to_pylist()):
-                    ids = encode(text or "") + END
+                    ids = encoder.encode(text or "").astype("<u4").tobytes() + END
                     n = len(ids) // 4
                     edges = [0, *range(n % longest or longest, n + 1, longest)]
                     for piece, (start, end) in enumerate(zip(edges, edges[1:])):

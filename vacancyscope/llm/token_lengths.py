@@ -10,32 +10,27 @@ empty histogram.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacancyscope.llm.stages import table
+from vacancyscope.llm.token_ids import TextEncoder, read_ranks
 
-#: How the vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and n_tokens; ``vocabulary`` is the path of a rank file, read once by the driver."""
-    with open(vocabulary, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encoder = TextEncoder(shared.value)
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text or "")) for text in batch["text"].to_pylist()]
+            sizes = [len(encoder.encode(text or "")) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
 
