@@ -162,8 +162,8 @@ def hash_terms(kept: DataFrame) -> DataFrame:
                          "size": pa.array([sum(map(len, words)) + 16 * len(words)], pa.int64()),
                          "shifts": pa.array([shifts.tolist()], pa.list_(pa.int32())),
                          "terms": pa.array([by_slot], pa.list_(pa.string()))})
-    sizes = kept.groupBy("lang").agg(F.count("*").alias("n")).select("lang", F.pow(
-        F.lit(2), F.ceil(F.log2(F.greatest(F.col("n") / SHARD_TERMS, F.lit(1))))).cast("int").alias("shards"))
+    sizes = written(kept.groupBy("lang").agg(F.count("*").alias("n")).select("lang", F.pow(
+        F.lit(2), F.ceil(F.log2(F.greatest(F.col("n") / SHARD_TERMS, F.lit(1))))).cast("int").alias("shards")), "term-shards")
     dealt = kept.join(sizes, "lang").withColumn("shard", F.xxhash64("term").bitwiseAND(F.col("shards") - 1).cast("int"))
     hashes = written(dealt.groupBy("lang", "shard").applyInArrow(
         build, "lang string, shard int, shards int, size long, shifts array<int>, terms array<string>"), "term-hashes")
