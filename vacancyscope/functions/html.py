@@ -1,53 +1,17 @@
-"""Column expressions that read fields out of advert HTML without a DOM.
-
-Everything here is a native Spark expression (Java regular expressions and
-higher-order functions), so parsing stays in the JVM and scales with the
-executors. Patterns are written to scan linearly: lazy single-character
-repeats and "unrolled" loops that step over whole tags, never nested
-repetition over characters, so a 90 KB page costs one pass per field.
-
-Conventions shared by all extractors:
-
-* element names match in any case and may carry attributes;
-* the *text* of an element is its inner HTML with tags removed and entities
-  (named, decimal and hexadecimal) decoded;
-* a *label cell* is a ``td``/``th`` whose whole text equals the label
-  exactly (case and spaces included); its value is the next ``td`` in the
-  same row.
-"""
+"""Column expressions on the HTML of advert pages, and the page reader as a column function."""
 
 from __future__ import annotations
 
-import html.entities
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancyscope.functions.text import let
-
-# Comments, scripts and styles hold text that is not page content.
-_NOISE = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-
-# HTML's named character references from the standard library, keyed with their
-# semicolon; the older ones are also known without it. '&amp;' is decoded last.
-_NAMED = {name: text for name, text in html.entities.html5.items() if name.lower().rstrip(";") != "amp"}
-_OPEN_NAMES = sorted((n for n in _NAMED if not n.endswith(";")), reverse=True)
-
+from vacancyscope.functions.page_reader import read_fields
 
-def _sql_text(text: str) -> str:
-    """``text`` as an SQL string literal of escaped UTF-16 units."""
-    units = text.encode("utf-16-be")
-    return "'" + "".join(f"\\u{units[i]:02x}{units[i + 1]:02x}" for i in range(0, len(units), 2)) + "'"
-
-
-# One SQL literal, so building it costs one call into the JVM instead of thousands.
-_ENTITY_MAP_SQL = "map(" + ", ".join(f"'{name}', {_sql_text(text)}" for name, text in sorted(_NAMED.items())) + ")"
-
-# Browsers read the numbers 128-159 as Windows-1252.
-_WINDOWS_SQL = _sql_text("".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)))
-
-_VOID = ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
-         "source", "track", "wbr"]
+# Comments, scripts and styles hold text that is not page content. One that is never closed runs to the end.
+_NOISE = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
 
 
 def page_text(raw: Column) -> Column:
@@ -55,146 +19,21 @@ def page_text(raw: Column) -> Column:
     return F.regexp_replace(raw, _NOISE, "")
 
 
-def decode_entities_sql(name: str) -> str:
-    """Column ``name`` with its character references decoded, as SQL text (one call to build).
-
-    Only strings with an '&' do any work: the distinct references are found in one
-    pass and replaced one by one, longer ones first. ``&amp;`` goes last, so
-    an escaped reference such as ``&amp;pound;`` decodes once, to ``&pound;``.
-    Numbers that name no character become U+FFFD.
-    """
-    ref = "&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;|" + "|".join(_OPEN_NAMES) + ")"
-    digits = "rtrim(';', substring(r, if(r RLIKE '^#[xX]', 3, 2)))"
-    number = f"coalesce(try_cast(if(r RLIKE '^#[xX]', conv({digits}, 16, 10), {digits}) AS BIGINT), -1)"
-    char = (f"transform(array({number}), n -> CASE WHEN n BETWEEN 128 AND 159 "
-            f"THEN substring({_WINDOWS_SQL}, CAST(n - 127 AS INT), 1) "
-            "WHEN n <= 0 OR n > 1114111 OR n BETWEEN 55296 AND 57343 THEN '\\ufffd' "
-            "ELSE decode(unhex(lpad(hex(n), 8, '0')), 'UTF-32') END)[0]")
-    char_of = f"CASE WHEN r LIKE '#%' THEN {char} ELSE try_element_at({_ENTITY_MAP_SQL}, r) END"
-    body = (f"CASE WHEN instr(t, '&') > 0 THEN regexp_replace(aggregate("
-            f"reverse(array_sort(array_distinct(regexp_extract_all(t, '{ref}', 1)))), t, "
-            f"(acc, r) -> coalesce(replace(acc, concat('&', r), {char_of}), acc)), '&(?:amp|AMP);?', '&') "
-            f"ELSE t END")
-    return f"transform(array(`{name}`), t -> {body})[0]"
-
-
 def strip_tags(inner_html: Column) -> Column:
     return F.regexp_replace(inner_html, r"<[^>]*>", "")
 
 
-def first_element_inner(html: Column, tag: str) -> Column:
-    """Inner HTML of the first ``tag`` element, or null when there is none.
-
-    An element left open at the end of a truncated page runs to the end.
-    Both scans stop at the element.
-    """
-    pattern = rf"(?is)<{tag}\b[^>]*>(.*?)(?:</{tag}\s*>|\z)"
-    return let(html, lambda h: F.when(F.regexp_instr(h, F.lit(rf"(?i)<{tag}\b")) > 0,
-                                      F.regexp_extract(h, pattern, 1)))
-
-
-def label_pattern(tag: str, label: str) -> str:
-    """A ``tag`` element whose whole text is ``label`` (inline wrappers allowed).
-
-    Possessive repeats, as pages may hold thousands of tags in a row.
-    """
-    closing = rf"(?:(?:</(?!{tag}\s*>)[a-z][^>]*>)*+</{tag}\s*>)++"
-    return rf"<{tag}\b[^>]*>(?:<[a-z][^>]*>)*+(?-i:\Q{label}\E){closing}"
-
-
-# Inside a cell: text and tags that are no cell, row or table boundary. Possessive
-# repeats keep Java's matcher from using a stack frame for each element.
-_IN_CELL = r"(?:[^<]++|<(?!/?t[dhr]\b|/?table\b)[^<]*+)*+"
-_TO_NEXT_TD = r"[^<]*+(?:<(?!td\b|/?tr\b|/?table\b)[^<]*+)*+<td\b[^>]*>"
-_CELL_END = r"(?=</?t[dhr]\b|</?table\b|\z)"
-
+def page_fields(page: Column, cells: Mapping[str, Sequence[tuple[str, str]]], role: bool = True) -> Column:
+    """A struct of texts read from a decoded page: title, organisation, one for each entry of ``cells``, and role.
 
-def label_pairs(html: Column) -> Column:
-    """Every (cell, next td in the row) pair of the page, as HTML snippets.
-
-    One scan of the page serves all label lookups. Pairs overlap, as the value
-    of one may be the label of the next; each snippet holds the cell, what lies between
-    and the next cell's inner HTML.
-    """
-    cell = rf"<(t[dh])\b[^>]*>{_IN_CELL}</\2\s*>"
-    return F.regexp_extract_all(html, F.lit(rf"(?is)(?=({cell}{_TO_NEXT_TD}.*?{_CELL_END}))<t"), 1)
-
-
-def pair_value(pairs: Column, label_tag: str, label: str) -> Column:
-    """Inner HTML of the value of the first pair whose first cell's whole text is ``label``."""
-    cell = rf"(?is)^<{label_tag}\b[^>]*>({_IN_CELL})</{label_tag}\s*>"
-    hit = F.try_element_at(F.filter(pairs, lambda c: strip_tags(F.regexp_extract(c, cell, 1)) == label), F.lit(1))
-    return F.regexp_extract(hit, cell + _TO_NEXT_TD + "(.*)$", 2)
-
-
-def after_match(html: Column, pattern: str) -> Column:
-    """The text after the first match of ``pattern`` (null when no match)."""
-    return F.try_element_at(F.split(html, pattern, 2), F.lit(2))
-
-
-def sibling_p_index(after: Column) -> Column:
-    """Which ``<p`` start tag (0-based) in ``after`` is the next ``p`` sibling; -1 if none.
-
-    Start and end tags are walked in order keeping a depth: the first ``p``
-    start tag at depth 0 is the sibling; an end tag at depth 0 closes the
-    parent and ends the search. The walk runs over the tag-name array.
+    ``cells`` gives the labels of a detail, as (tag, text) pairs in the order they are tried.
+    Elements that a page lacks are null, as is everything of a null page.
     """
-    tokens = F.transform(F.regexp_extract_all(after, F.lit(r"<(/?[A-Za-z][A-Za-z0-9]*)"), 1), F.lower)
-    void = F.array(*[F.lit(v) for v in _VOID])
-    init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("np"), F.lit(-1).alias("hit"),
-                    F.lit(False).alias("done"))
-
-    def step(acc, t):
-        is_p = t == "p"
-        return F.when(acc["done"], acc).when(
-            is_p & (acc["depth"] == 0),
-            F.struct(acc["depth"].alias("depth"), acc["np"].alias("np"), acc["np"].alias("hit"),
-                     F.lit(True).alias("done"))
-        ).when(
-            F.startswith(t, F.lit("/")),
-            F.struct((acc["depth"] - 1).alias("depth"), acc["np"].alias("np"), acc["hit"].alias("hit"),
-                     (acc["depth"] < 1).alias("done"))
-        ).when(
-            F.array_contains(void, t), acc
-        ).otherwise(
-            F.struct((acc["depth"] + 1).alias("depth"),
-                     (acc["np"] + F.when(is_p, 1).otherwise(0)).alias("np"),
-                     acc["hit"].alias("hit"), F.lit(False).alias("done")))
-
-    return F.coalesce(F.aggregate(tokens, init, step)["hit"], F.lit(-1))
-
-
-def nth_p_inner(after: Column, index: Column) -> Column:
-    """Inner HTML of the ``index``-th (0-based) ``p`` start tag in ``after``."""
-    def body(i: Column) -> Column:
-        piece = F.try_element_at(F.split(after, r"(?i)<p(?=[\s>/])"), (i + 2).cast("int"))
-        return F.when(i >= 0, F.regexp_extract(piece, r"(?s)^[^>]*>(.*?)(?:</[pP]\s*>|\z)", 1))
-    return let(index, body)
-
-
-def first_link_inner(after: Column) -> Column:
-    """Inner HTML of the first ``a`` element in ``after`` (null when none)."""
-    return first_element_inner(after, "a")
-
-
-FORM_INPUT_CLASS = "j-form-input ie-11-width"
-
-
-def form_input_attrs(after: Column, div_class: str = FORM_INPUT_CLASS) -> Column:
-    """Attributes of the first ``input`` after the first div of class ``div_class``."""
-    cls = rf"\Q{div_class}\E"
-    return F.regexp_extract(
-        after,
-        rf"(?is)<div\b[^>]*?\bclass\s*=\s*(?:\"(?-i:{cls})\"|'(?-i:{cls})')[^>]*>.*?<input\b([^>]*)>", 0)
-
-
-def value_attribute(attrs: Column) -> Column:
-    """The raw ``value`` attribute from a tag snippet (null when absent)."""
-    v = F.regexp_extract(attrs, r"(?is)<input\b[^>]*?\svalue\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", 1)
-    def body(x: Column) -> Column:
-        quoted = F.startswith(x, F.lit('"')) | F.startswith(x, F.lit("'"))
-        return F.when(x == "", F.lit(None)).when(quoted, F.substr(x, F.lit(2), F.length(x) - 2)).otherwise(x)
-    return let(v, body)
-
-
-ROLE_LABEL = "Type / Role:"
+    names, labels = ["title", "organisation", *cells, "role"], list(cells.values())
+
+    @F.arrow_udf(", ".join(f"`{name}` string" for name in names))
+    def fields(pages: pa.Array) -> pa.Array:
+        rows = [(None,) * len(names) if page is None else read_fields(page, labels, role) for page in pages.to_pylist()]
+        columns = zip(*rows) if rows else [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in columns], names=names)
+    return fields(page)

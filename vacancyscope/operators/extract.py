@@ -3,8 +3,8 @@
 ``scan_advert_files`` decodes bytes to page text; ``flag_advert_files`` gates
 files by name; the ``extract_*`` operators read one field each; and
 ``parse_adverts`` assembles the full listings row. All of it is a single
-narrow projection over the file table: no shuffle, no Python, and columns a
-caller does not select are never computed.
+narrow pass over the file table without a shuffle. Only the walk through a page's tags
+runs in Python, in Arrow batches; everything before and after it is Spark's own functions.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vacancyscope.functions import html as H
 from vacancyscope.functions.dates import year_from_date_text
 from vacancyscope.functions.salary import with_salary
-from vacancyscope.functions.text import delete_lf, non_empty, non_empty_sql, strip_ws
+from vacancyscope.functions.text import delete_lf, non_empty, strip_ws
 from vacancyscope.operators.staging import fence
 from vacancyscope.sources.tables import Marker
 
@@ -26,9 +26,9 @@ from vacancyscope.sources.tables import Marker
 ADVERT_NAME_RE = r"^[\p{L}\p{Nd}_]{3}\p{Nd}{3}"
 
 # Detail-table labels, in the order they are tried: (label cell tag, label text).
-DATE_LABELS = (("td", "Placed on:"), ("th", "Placed On:"))
-LOCATION_LABELS = (("td", "Location:"), ("th", "Location:"))
-SALARY_LABELS = (("th", "Salary:"),)
+LABELS = {"date_text": (("td", "Placed on:"), ("th", "Placed On:")),
+          "location": (("td", "Location:"), ("th", "Location:")),
+          "salary_text": (("th", "Salary:"),)}
 FIELDS = ("job_title", "date_text", "salary_text", "role", "organisation", "location")
 
 
@@ -55,10 +55,6 @@ def flag_advert_files(files: DataFrame) -> DataFrame:
                         is_advert(F.col("file_name")).alias("is_advert"))
 
 
-def _stage(df: DataFrame, columns: dict) -> DataFrame:
-    return df.withColumns(columns)
-
-
 def tidy_date(text: Column) -> Column:
     """A date's text without ordinal endings, as ``parse_placed_on`` reads it."""
     text = F.replace(text, F.lit("th"), F.lit(""))
@@ -74,88 +70,31 @@ def tidy_label_text(text: Column) -> Column:
 
 def extract_fields(df: DataFrame, page: str = "page", fields: Sequence[str] = FIELDS,
                    details: Mapping[str, str] | None = None) -> DataFrame:
-    """Add the advert fields read from the cleaned page text in column ``page``.
+    """Add the advert fields read from the decoded page text in column ``page``.
 
-    Staged projections: every intermediate read more than once (the page,
-    the text after a role label, a tag snippet) is a column of its own, so
-    Spark evaluates it once per row instead of once per use. Fields not in
-    ``fields`` are not computed. ``details`` names further columns and the label
+    Each page is read once for all fields. ``details`` names further columns and the label
     (as in 'Hours:') whose text each gets, not tidied.
     """
     details = details or {}
-    want = set(fields) | set(details)
-    p = F.col(page)
-    role_p = "(?is)" + H.label_pattern("p", H.ROLE_LABEL)
-    role_b = "(?is)" + H.label_pattern("b", H.ROLE_LABEL)
-
-    s1 = {}
-    if "job_title" in want:
-        s1["_h1"] = H.first_element_inner(p, "h1")
-    if "organisation" in want:
-        s1["_h3"] = H.first_element_inner(p, "h3")
-    if want & {"date_text", "location", "salary_text", *details}:
-        s1["_pairs"] = H.label_pairs(p)
-    if "role" in want:
-        s1["_after_p"] = H.after_match(p, role_p)
-        s1["_after_b"] = H.after_match(p, role_b)
-    df = _stage(df, s1)
-
-    raw = {}
-    if "job_title" in want:
-        raw["title"] = F.col("_h1")
-    if "organisation" in want:
-        raw["org"] = F.col("_h3")
-    labelled = {"date": DATE_LABELS, "loc": LOCATION_LABELS, "sal": SALARY_LABELS}
-    labelled |= {name: (("td", label), ("th", label)) for name, label in details.items()}
-    needed = {"date": "date_text", "loc": "location", "sal": "salary_text"} | {name: name for name in details}
-    for key, labels in labelled.items():
-        if needed[key] in want:
-            for i, (tag, text) in enumerate(labels):
-                raw[f"{key}{i}"] = H.pair_value(F.col("_pairs"), tag, text)
-    if "role" in want:
-        df = _stage(df, {"_hit": H.sibling_p_index(F.col("_after_p")),
-                         "_attrs_b": H.form_input_attrs(F.col("_after_b")),
-                         "_attrs_p": H.form_input_attrs(F.col("_after_p"))})
-        raw["role1"] = H.nth_p_inner(F.col("_after_p"), F.col("_hit"))
-        raw["role2"] = H.first_link_inner(F.col("_after_p"))
-        raw["role3"] = H.value_attribute(F.col("_attrs_b"))
-        raw["role4"] = H.value_attribute(F.col("_attrs_p"))
-    # Tag snippets -> plain text (attribute values carry no tags).
-    df = _stage(df, {f"_raw_{k}": (v if k in ("role3", "role4") else H.strip_tags(v)) for k, v in raw.items()})
-    df = _stage(df, {f"_txt_{k}": F.expr(H.decode_entities_sql(f"_raw_{k}")) for k in raw})
-
-    def txt(k: str) -> Column:
-        return F.col(f"_txt_{k}")
-
-    def first_non_empty(key: str, n: int) -> Column:
-        vals = [non_empty_sql(f"`_txt_{key}{i}`") for i in range(n)]
-        return F.expr(f"coalesce({', '.join(vals)})" if n > 1 else vals[0])
-
-    out = {}
-    if "job_title" in want:
-        out["job_title"] = non_empty(F.lower(delete_lf(txt("title"))))
-    if "organisation" in want:
-        out["organisation"] = non_empty(F.lower(delete_lf(F.substring_index(txt("org"), "-", 1))))
-    if "date_text" in want:
-        out["date_text"] = tidy_date(first_non_empty("date", len(DATE_LABELS)))
-    if "location" in want:
-        out["location"] = tidy_label_text(first_non_empty("loc", len(LOCATION_LABELS)))
-    if "salary_text" in want:
-        out["salary_text"] = non_empty(first_non_empty("sal", len(SALARY_LABELS)))
-    if "role" in want:
-        rules = [non_empty_sql("replace(`_txt_role1`, '\\n', '')")] + [
-            non_empty_sql(f"`_txt_{r}`") for r in ("role2", "role3", "role4")]
-        out["role"] = F.expr(non_empty_sql(f"lower(replace(coalesce({', '.join(rules)}), '\\n', ''))"))
-    out |= {name: first_non_empty(name, 2) for name in details}
-    df = _stage(df, out)
-    return fence(df.drop(*[c for c in df.columns if c.startswith("_")]))
+    labels = {name: own for name, own in LABELS.items() if name in fields}
+    labels |= {name: (("td", label), ("th", label)) for name, label in details.items()}
+    read = df.withColumn("_read", H.page_fields(F.col(page), labels, "role" in fields))
+    value = lambda name: F.col("_read")[name]
+    tidied = {"job_title": lambda: non_empty(F.lower(delete_lf(value("title")))),
+              "organisation": lambda: non_empty(F.lower(delete_lf(F.substring_index(value("organisation"), "-", 1)))),
+              "date_text": lambda: tidy_date(value("date_text")),
+              "location": lambda: tidy_label_text(value("location")),
+              "salary_text": lambda: non_empty(value("salary_text")),
+              "role": lambda: non_empty(F.lower(delete_lf(value("role"))))}
+    return fence(read.withColumns({name: tidied[name]() for name in fields} | {name: value(name) for name in details})
+                 .drop("_read"))
 
 
 def adverts_with_page(files: DataFrame) -> DataFrame:
-    """Advert files with their cleaned page text in column ``page``."""
+    """Advert files with their decoded page text in column ``page``."""
     return (files.where(is_advert(F.col("file_name")))
             .select("file_path", F.col("file_name").alias("filename"), "crawl", "modified_at",
-                    H.page_text(decode_page(F.col("content"))).alias("page")))
+                    decode_page(F.col("content")).alias("page")))
 
 
 def extract_field(files: DataFrame, name: str) -> DataFrame:
@@ -201,7 +140,7 @@ def titles_and_dates(files: DataFrame) -> DataFrame:
     """Per saved file: file_path, crawl, is_advert, and an advert's job_title and date_text."""
     flag = is_advert(F.col("file_name"))
     pages = files.select("file_path", "crawl", flag.alias("is_advert"),
-                         F.when(flag, H.page_text(decode_page(F.col("content")))).alias("page"))
+                         F.when(flag, decode_page(F.col("content"))).alias("page"))
     return extract_fields(pages, fields=["job_title", "date_text"]).drop("page")
 
 
@@ -220,7 +159,7 @@ def parse_adverts(files: DataFrame, markers: Sequence[Marker], keep: Sequence[st
     flag = is_advert(F.col("file_name"))
     staged = files.select(
         "file_path", F.col("file_name").alias("filename"), flag.alias("is_advert"), *keep,
-        F.when(flag, H.page_text(decode_page(F.col("content")))).alias("page"))
+        F.when(flag, decode_page(F.col("content"))).alias("page"))
     fields = extract_fields(staged).drop("page")
     with_year = fields.withColumn("year", year_from_date_text(F.col("date_text")))
     priced = with_salary(with_year, "salary_text", markers)

@@ -182,7 +182,7 @@ def date_histogram(dated_titled: DataFrame, terms: SearchTerms, bin_days: int =
         span = hi - lo
         if span == 0:
             return F.lit(1)
-        return F.least(F.lit(n_bins), int_div((day - F.lit(lo)) * F.lit(n_bins), F.lit(span)) + 1).cast("int")
+        return F.least(F.lit(n_bins), int_div((day - F.lit(lo)).cast("long") * F.lit(n_bins), F.lit(span)) + 1).cast("int")
 
     tagged = rows.select(F.explode(F.when(
         F.col("m"), F.array(F.struct(F.lit("all").alias("cohort"), bin_of(stats.alo, stats.ahi).alias("bin")),
