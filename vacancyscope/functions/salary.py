@@ -17,7 +17,7 @@ The rules, in order:
    position order, that keeps any.
 
 Markers come from the small ``currency_markers`` table and enter the plan as
-a literal array, filtered per row to the markers the text contains, so the
+literals, of which each row looks up those that its text contains, so the
 whole computation is a projection: no join, no shuffle, no Python.
 """
 
@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancyscope.functions.text import occurring_sql, sql_text
 from vacancyscope.operators.staging import fence
 from vacancyscope.sources.tables import Marker
 
@@ -48,10 +49,6 @@ def clean_salary_text(text: Column) -> Column:
     return t
 
 
-def _sql_str(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 # The per-piece rules as SQL text over a lambda variable. Backslashes are
 # doubled for the SQL string literal that carries each regular expression.
 _JUNK = ("pa", "PA", "p.a.", "per", "+", "*", ";")
@@ -61,7 +58,7 @@ def _token_sql(x: str) -> str:
     """Trim, cut at the first space, delete suffixes, strip dashes, expand k."""
     t = f"substring_index(regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', ''), ' ', 1)"
     for junk in _JUNK:
-        t = f"replace({t}, {_sql_str(junk)}, '')"
+        t = f"replace({t}, {sql_text(junk)}, '')"
     return f"replace(replace(btrim({t}, '-'), 'k', '000'), 'K', '000')"
 
 
@@ -82,16 +79,19 @@ def marker_amounts_sql(cleaned: str, marker: str) -> str:
             f"toks -> filter(concat({firsts}, {extras}), a -> a IS NOT NULL))[0]")
 
 
-def markers_sql(markers: Sequence[Marker]) -> str:
-    return "array(" + ", ".join(
-        f"named_struct('position', {m.position}, 'marker', {_sql_str(m.marker)}, "
-        f"'currency', {_sql_str(m.currency)}, 'rate', CAST({float(m.rate)!r} AS DOUBLE))"
-        for m in markers) + ")"
-
-
 def found_amounts_sql(cleaned: str, markers: Sequence[Marker]) -> str:
-    """SQL: (position, marker, currency, rate, amounts) for markers present in ``cleaned``."""
-    return (f"transform(filter({markers_sql(markers)}, m -> instr({cleaned}, m.marker) > 0), "
+    """SQL: (position, marker, currency, rate, amounts) for markers present in ``cleaned``, by position.
+
+    Markers are looked up by the texts that occur, as two of them may read the same.
+    """
+    by_text: dict[str, list[str]] = {}
+    for m in markers:
+        by_text.setdefault(m.marker, []).append(
+            f"named_struct('position', {m.position}, 'marker', {sql_text(m.marker)}, "
+            f"'currency', {sql_text(m.currency)}, 'rate', CAST({float(m.rate)!r} AS DOUBLE))")
+    of_text = "map(" + ", ".join(f"{sql_text(text)}, array({', '.join(own)})" for text, own in by_text.items()) + ")"
+    return (f"transform(array_sort(flatten(transform({occurring_sql(cleaned, list(by_text))}, "
+            f"text -> element_at({of_text}, text)))), "
             f"m -> named_struct('position', m.position, 'marker', m.marker, 'currency', m.currency, "
             f"'rate', m.rate, 'amounts', {marker_amounts_sql(cleaned, 'm.marker')}))")
 

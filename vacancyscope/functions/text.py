@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,3 +66,31 @@ def decimal_or_null(col: Column) -> Column:
     """Trimmed text that is a plain decimal number, as a double; else null."""
     t = strip_ws(col)
     return F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))
+
+
+def sql_text(text: str) -> str:
+    """``text`` as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def texts_sql(texts: Sequence[str]) -> str:
+    """``texts`` as an SQL array, each once."""
+    return f"CAST(array({', '.join(map(sql_text, dict.fromkeys(texts)))}) AS array<string>)"
+
+
+#: Terms up to this number are searched for one by one.
+_FEW_TERMS = 32
+
+
+def occurring_sql(text: str, terms: Sequence[str]) -> str:
+    """SQL for the array of those ``terms`` that occur in the SQL expression ``text``, compared literally.
+
+    Few terms are searched for one by one. Of many, it is the substrings of ``text`` that are looked
+    up in a hash set, so the work depends on the text and on how many lengths terms have.
+    """
+    if len(terms) <= _FEW_TERMS:
+        return f"filter({texts_sql(terms)}, term -> contains({text}, term))"
+    lengths = ", ".join(map(str, sorted({len(term) for term in terms})))
+    pieces = (f"flatten(transform(array({lengths}), n -> transform(sequence(1, greatest(length({text}) - n + 1, 1)), "
+              f"i -> substring({text}, i, n))))")
+    return f"array_distinct(filter({pieces}, term -> term IN ({', '.join(map(sql_text, terms))})))"

@@ -1,8 +1,9 @@
 """Title flags and the selection of research-software adverts.
 
-Stems are case-sensitive regular expressions searched anywhere in the title,
-without word boundaries: 'profess' also excludes 'professional'. All of this
-is row-local, so it fuses into the scan's whole-stage code and never shuffles.
+Stems are case-sensitive texts that may occur anywhere in the title, without word
+boundaries: 'profess' also excludes 'professional', and 'c++' is just these three
+characters. All of this is row-local, so it fuses into the scan's stage and never
+shuffles, however many stems there are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancyscope.functions.text import occurring_sql
 from vacancyscope.sources.tables import SearchTerms
 
 
@@ -25,15 +27,13 @@ def drop_untitled(df: DataFrame) -> DataFrame:
     return df.where(F.col("job_title").isNotNull())
 
 
-def stem_hit(stem: str, title: str = "job_title") -> Column:
-    return F.coalesce(F.col(title).rlike(stem), F.lit(False))
+def occurring_stems(stems: Sequence[str], title: str = "job_title") -> Column:
+    """The array of those ``stems`` that occur in the title; none in a null title."""
+    return F.expr(f"coalesce({occurring_sql(f'`{title}`', stems)}, array())")
 
 
 def any_include(stems: Sequence[str], title: str = "job_title") -> Column:
-    hit = F.lit(False)
-    for stem in stems:
-        hit = hit | stem_hit(stem, title)
-    return hit
+    return F.size(occurring_stems(stems, title)) > 0
 
 
 def matches(terms: SearchTerms, title: str = "job_title") -> Column:
@@ -43,7 +43,8 @@ def matches(terms: SearchTerms, title: str = "job_title") -> Column:
 
 def flag_terms(df: DataFrame, include: Sequence[str]) -> DataFrame:
     """One boolean column per include stem, named after the stem."""
-    return df.withColumns({stem_column(s): stem_hit(s) for s in include})
+    hits = F.coalesce(F.col("job_title"), F.lit(""))
+    return df.withColumns({stem_column(s): F.contains(hits, F.lit(s)) for s in include})
 
 
 def flag_any_term(df: DataFrame, include: Sequence[str]) -> DataFrame:

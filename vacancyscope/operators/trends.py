@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancyscope.operators.classify import matches, stem_hit
+from vacancyscope.functions.text import texts_sql
+from vacancyscope.operators.classify import matches, occurring_stems
 from vacancyscope.sources.tables import SearchTerms
 
 
@@ -130,22 +131,14 @@ def weekday_profile(dated_titled: DataFrame, terms: SearchTerms) -> DataFrame:
 def term_counts_by_year(titled: DataFrame, terms: SearchTerms) -> DataFrame:
     """Per (year, include stem): rows the stem flags and how many survive exclusions.
 
-    One grouped aggregate with two conditional counts per stem, then an
-    unpivot of the small per-year result; rows are never multiplied by stems.
+    Each row is counted once for every stem that it holds; the small result is then
+    completed with the stems that a year lacks.
     """
-    keep = matches(terms)
-    aggs = []
-    for i, stem in enumerate(terms.include):
-        aggs.append(F.count_if(stem_hit(stem)).alias(f"f{i}"))
-        aggs.append(F.count_if(stem_hit(stem) & keep).alias(f"k{i}"))
-    if not aggs:
-        return titled.sparkSession.createDataFrame([], "year int, stem string, n_flagged bigint, n_kept bigint")
-    per_year = titled.where(F.col("year").isNotNull()).groupBy("year").agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(stem).alias("stem"), F.col(f"f{i}").alias("n_flagged"),
-                              F.col(f"k{i}").alias("n_kept"))
-                     for i, stem in enumerate(terms.include)])
-    return (per_year.select("year", F.inline(rows))
-            .select("year", "stem", F.col("n_flagged").cast("long"), F.col("n_kept").cast("long")))
+    rows = titled.where(F.col("year").isNotNull())
+    counts = (rows.select("year", matches(terms).alias("kept"), F.explode(occurring_stems(terms.include)).alias("stem"))
+              .groupBy("year", "stem").agg(F.count("*").alias("n_flagged"), F.count_if("kept").alias("n_kept")))
+    every = rows.select("year").distinct().select("year", F.explode(F.expr(texts_sql(terms.include))).alias("stem"))
+    return every.join(counts, ["year", "stem"], "left").fillna(0, ["n_flagged", "n_kept"])
 
 
 def role_mix_by_year(titled: DataFrame) -> DataFrame:

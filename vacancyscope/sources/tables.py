@@ -3,8 +3,9 @@
 ``advert_files`` holds the saved pages (one row per file, bytes in
 ``content``); ``listing_rows`` holds the untyped cells of listings CSV
 snapshots. ``currency_markers`` and ``search_terms`` are fixed configuration
-tables of a few dozen rows; they are read to the driver behind a size check
-and become literals in the plans, so no join against them is ever needed.
+tables, usually of a few dozen rows; they are read to the driver and become
+literals in the plans, so no join against them is ever needed. What they cost
+per row hardly depends on their size (see ``functions.text.occurring_sql``).
 """
 
 from __future__ import annotations
@@ -14,10 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A configuration table larger than this is a mistake, not a configuration.
-MAX_CONFIG_ROWS = 10_000
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,13 +31,6 @@ def listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_rows")
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 @dataclass(frozen=True)
 class Marker:
     position: int
@@ -52,12 +42,9 @@ class Marker:
 
 def load_markers(markers_df: DataFrame, preset: str = "intended") -> list[Marker]:
     """Markers of one preset in position order (lower positions are tried first)."""
-    rows = _bounded_collect(
-        markers_df.where(F.col("preset") == preset)
-        .select("position", "priority", "marker", "currency", "rate")
-        .dropDuplicates(["position"]),
-        "currency_markers",
-    )
+    rows = (markers_df.where(F.col("preset") == preset)
+            .select("position", "priority", "marker", "currency", "rate")
+            .dropDuplicates(["position"]).collect())
     markers = sorted((Marker(int(r.position), int(r.priority), r.marker, r.currency, float(r.rate))
                       for r in rows), key=lambda m: m.position)
     if not markers:
@@ -76,7 +63,7 @@ class SearchTerms:
 
 
 def load_terms(terms_df: DataFrame) -> SearchTerms:
-    rows = _bounded_collect(terms_df.select("stem", "list", "position"), "search_terms")
+    rows = terms_df.select("stem", "list", "position").collect()
     ordered = sorted(rows, key=lambda r: (r.list, r.position))
     return SearchTerms(
         include=tuple(r.stem for r in ordered if r.list == "include"),
