@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vacancyscope.functions.dates import parse_placed_on, year_from_date_text
 from vacancyscope.operators import classify, salaries, snapshots, trends
 from vacancyscope.sources import snapshots as snap
+from vacancyscope.sources.folders import read_listings_csv
 from vacancyscope.sources.tables import SearchTerms
 
 COLS = "source_file string, filename string, job_title string, date_text string, year string, " \
@@ -92,7 +93,7 @@ def test_csv_round_trip(spark):
     typed = snap.typed_listings(_rows(spark, rows)).select(*snap.LISTING_FIELDS)
     folder = tempfile.mkdtemp(prefix="csv-")
     path = snap.write_listings_csv(typed, folder, "parsed", "2024-06-01")
-    back = snap.typed_listings(snap.read_listings_csv(spark, path))
+    back = snap.typed_listings(read_listings_csv(spark, path))
     assert back.first().kind == "parsed" and back.first().snapshot_date == dt.date(2024, 6, 1)
     assert sorted(map(tuple, back.select(*snap.LISTING_FIELDS).collect()), key=str) == \
         sorted(map(tuple, typed.collect()), key=str)

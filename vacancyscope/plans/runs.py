@@ -29,7 +29,8 @@ from vacancyscope.operators import classify, employers, extract, salaries, snaps
 from vacancyscope.plans import listing_jobs
 from vacancyscope.session import work_dir
 from vacancyscope.sources import snapshots as snap
-from vacancyscope.sources.folders import saved_listings, saved_pages
+from vacancyscope.sources.folders import read_listings_csv, saved_listings, saved_pages, snapshot_lines
+from vacancyscope.sources.listings_csv import read_listings
 from vacancyscope.sources.tables import (Marker, SearchTerms, advert_files, listing_rows, read_markers,
                                          read_terms)
 
@@ -170,7 +171,7 @@ def listings_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
     _, kind, run_date = chosen
     folder = out_dir or work_dir(spark, "export")
     path = snap.write_listings_csv(rows, folder, kind, run_date.isoformat())
-    back = snap.typed_listings(snap.read_listings_csv(spark, path))
+    back = snap.typed_listings(read_listings_csv(spark, path))
     return back.select(*snap.LISTING_FIELDS)
 
 
@@ -250,6 +251,20 @@ def adverts_to_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_to_yearly_share(spark, data_dir, work_dir(spark, "flagship")).summary
 
 
+# ------------------------------------------------------------- import
+
+def import_listings(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Read a folder of listings CSV files into one typed table, and set lines with too many cells aside.
+
+    The table is written to ``listings.parquet`` in ``out_dir``, and source_file and text of the other
+    lines to ``quarantine.parquet``.
+    """
+    out, lines = out_dir.rstrip("/"), snapshot_lines(spark, folder)
+    lines.where("malformed is not null").select("source_file", "malformed").write.mode("error").parquet(f"{out}/quarantine.parquet")
+    typed = snap.typed_listings(lines.where("malformed is null")).where("kind is not null").drop("problems")
+    return _stage(typed, f"{out}/listings.parquet")
+
+
 # ------------------------------------------------------ history update
 
 def update_history(spark: SparkSession, pages_dir: str, listings_dir: str, markers: Sequence[Marker],
@@ -265,16 +280,16 @@ def update_history(spark: SparkSession, pages_dir: str, listings_dir: str, marke
     parsed = extract.parse_adverts(saved_pages(spark, pages_dir), markers, keep=("crawl",))
     cells = parsed.select("crawl", *snap.csv_columns())
     cells.write.mode("error").options(**snap.CSV_WRITE_OPTIONS).partitionBy("crawl").csv(f"{out}/parsed")
-    crawls = snap.read_cells(spark, f"{out}/parsed/*")
-    crawl = F.url_decode(F.regexp_extract("_metadata.file_path", r"/crawl=([^/]*)/", 1))
+    crawls = read_listings(spark, f"{out}/parsed", r"^(.*/parsed)/crawl=")
+    crawl = F.url_decode(F.regexp_extract("source_path", r"/crawl=([^/]*)/", 1))
 
     present = saved_listings(spark, listings_dir)
     chosen = snap.choose_snapshot(snap.typed_listings(present))
     present = present.where(F.col("source_file") == chosen[0]) if chosen else present.limit(0)
-    added = crawls.select(crawl.alias("source_file"), *snap.cell_columns())
+    added = crawls.select(crawl.alias("source_file"), *snap.LISTING_FIELDS)
     # The present listings come first, whatever the crawls are called.
     complete = [snapshots.drop_incomplete(snap.typed_listings(rows))
                 .withColumn("place", F.struct(F.lit(i).alias("i"), "source_file")) for i, rows in enumerate((present, added))]
     merged = snapshots.merge_in_order(complete[0].union(complete[1]), "place")
     path = snap.write_listings_csv(merged, out, "merged", label)
-    return analyse_rows(snap.typed_listings(snap.read_listings_csv(spark, path)), terms, label, out)
+    return analyse_rows(snap.typed_listings(read_listings_csv(spark, path)), terms, label, out)

@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.sources import snapshots as snap
+from vacancyscope.sources.listings_csv import read_listings
+from vacancyscope.sources.snapshots import LISTING_FIELDS
 
 
 def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,23 @@ def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"), "content")
 
 
+def snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Untyped cells of every dated listings CSV in ``folder``, with the file's name in ``source_file``.
+
+    Columns are found by header. A line with too many cells has only its text, in ``malformed``.
+    """
+    cells = read_listings(spark, f"{folder.rstrip('/')}/1_processed_*.csv", r"^(.*/1_processed_[^/]*\.csv)(?:/|$)")
+    source = F.regexp_extract("source_path", r"/(1_processed_[^/]*\.csv)(/|$)", 1)
+    return cells.select(source.alias("source_file"), *LISTING_FIELDS, "malformed")
+
+
 def saved_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Untyped cells of every dated listings CSV in ``folder``, with the file's name in ``source_file``."""
-    cells = snap.read_cells(spark, f"{folder.rstrip('/')}/1_processed_*.csv")
-    source = F.regexp_extract("_metadata.file_path", r"/(1_processed_[^/]*\.csv)(/|$)", 1)
-    return cells.select(source.alias("source_file"), *snap.cell_columns())
+    """The lines of ``snapshot_lines`` that could be read, in the ``listing_rows`` layout."""
+    return snapshot_lines(spark, folder).where("malformed is null").drop("malformed")
+
+
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One listings CSV in the ``listing_rows`` layout; lines with too many cells are left out."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return (read_listings(spark, path).where("malformed is null")
+            .select(F.lit(name).alias("source_file"), *LISTING_FIELDS))

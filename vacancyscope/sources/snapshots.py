@@ -156,7 +156,7 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_CSV_READ_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -195,24 +195,3 @@ def write_listings_csv(listings: DataFrame, folder: str, kind: str, run_date: st
     path = f"{folder.rstrip('/')}/{snapshot_file_name(kind, run_date)}"
     listings.select(*csv_columns()).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
-
-
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of listings CSV files as text, in columns named as in their header."""
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in CSV_HEADER])
-    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
-
-
-def cell_columns() -> list[F.Column]:
-    """The columns of ``read_cells`` under their names in ``listing_rows``."""
-    return [F.col(f"`{h}`").alias(c) for c, h in zip(LISTING_FIELDS, CSV_HEADER)]
-
-
-def read_listings_csv(spark: SparkSession, path: str, source_file: str | None = None) -> DataFrame:
-    """Read a listings CSV back as untyped cells in the ``listing_rows`` layout.
-
-    Every column is read as text (no inference); ``typed_listings`` then types
-    it. ``source_file`` defaults to the last component of ``path``.
-    """
-    name = source_file or path.rstrip("/").rsplit("/", 1)[-1]
-    return read_cells(spark, path).select(F.lit(name).alias("source_file"), *cell_columns())
