@@ -78,6 +78,21 @@ def test_mixture_reaches_its_targets(docs, monkeypatch, block_rows):
     assert mixture.mixed_documents(docs).columns == docs.columns
 
 
+def test_large_documents_leave_the_target_in_reach(spark):
+    """One document is most of its source, or larger than what the mix may take."""
+    random.seed(9)
+    sizes = {"a": [30] * 40, "b": [5000] + [20] * 300, "c": [6000, 2500, 10, 10], "d": [900] * 12, "e": [1, 2], "f": [0, 0]}
+    rows = [(100 * i + k, "w " * n, source) for i, (source, own) in enumerate(sizes.items()) for k, n in enumerate(own)]
+    taken = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["source"]).collect()
+    words, targets = Counter(), {}
+    for r in taken:
+        words[r["doc"]["source"]] += r["size"] * r["copies"]
+        targets[r["doc"]["source"]] = r["target"]
+        assert 0 <= r["copies"] <= 3
+    for source, own in sizes.items():
+        assert abs(words[source] - targets[source]) <= max(0.1 * targets[source], sorted(own)[len(own) // 2] / 2), source
+
+
 def _statistics(text: str | None) -> tuple:
     words = (text or "").split()
     often = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))

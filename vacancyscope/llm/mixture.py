@@ -1,10 +1,14 @@
 """Mixes sources to target weights by systematic sampling.
 
-Each source gets a target in words and each of its documents the same number of expected
-copies, target / source size. Running through a source's documents, the expected copies
-add up; with one random offset added, a document is emitted once for every whole number
-that the sum passes at it. So no document is taken more often than its expected copies
-rounded up, and a rerun takes the same ones.
+Each source gets a target in words and its documents expected copies, which add up to the target.
+Running through a source's documents, the expected copies add up; with one random offset
+added, a document is emitted once for every whole number that the sum passes at it. So no
+document is taken more often than its expected copies rounded up, and a rerun takes the same ones.
+
+Chance must not decide about a document that is a large part of the target. Such documents, from the
+largest to the smallest, get whole numbers of expected copies that keep their words closest to
+their share; the sum passes exactly as many numbers at them. All others share what is left of the target
+evenly. A source has few large ones: their number is bounded by the number of sources, not of documents.
 
 The running sum is a document's position in its source times the expected copies. Each
 source is cut into blocks by a hash of its rows; positions are counted within blocks and
@@ -19,13 +23,15 @@ source without words has target 0 and none of its documents is taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacancyscope.llm.stages import table, word_count, written
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
+#: Documents above this share of their source's target get whole numbers of copies.
+LARGE = 0.05
 #: Rows, on average, whose positions are counted in one window.
 BLOCK_ROWS = 10_000
 
@@ -53,32 +59,59 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: f
                     F.least("limit", F.col("weight") * F.col("level")).alias("target")))
 
 
+def large_documents(dealt: DataFrame, most: float) -> DataFrame:
+    """Copies of the documents that are a large part of their source's target, by source and mark.
+
+    ``dealt`` has _source, mark, size, source_size and target. Rows of equal mark are one document repeated.
+    """
+    large = (dealt.where(F.col("size") > F.col("target") * LARGE)
+             .groupBy("_source", "mark", "size", (F.col("target") / F.col("source_size")).alias("share")).agg(F.count("*").alias("n"))
+             .groupBy("_source", "share").agg(F.sort_array(F.collect_list(F.struct("size", "mark", "n")), asc=False).alias("documents")))
+    start = F.struct(F.lit(0.0).alias("missing"), F.array().cast("array<struct<mark:bigint,size:bigint,n:bigint,whole:bigint>>").alias("chosen"))
+
+    def choose(state: Column, document: Column) -> Column:
+        words = document["size"] * document["n"]
+        missing = state["missing"] + words * F.col("share")
+        whole = F.greatest(F.least(F.floor(missing / words + 0.5), F.lit(int(most))), F.lit(0)).cast("long")
+        chosen = F.struct(document["mark"].alias("mark"), document["size"].alias("size"), document["n"].alias("n"), whole.alias("whole"))
+        return F.struct((missing - words * whole).alias("missing"), F.concat(state["chosen"], F.array(chosen)).alias("chosen"))
+    return large.select("_source", F.inline(F.aggregate("documents", start, choose)["chosen"]))
+
+
 def mix_sources(docs: DataFrame, keep: list[str], weights: tuple[int, ...] = WEIGHTS, most: float = 3.0,
                 seed: int = 7) -> DataFrame:
     """How often the mix takes each row: ``doc`` (a struct of the columns in ``keep``), size,
     source_size, target and copies."""
     sized = docs.select(F.struct(*keep).alias("doc"), "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("mark"))
+    # A letter in front tells an empty name from none.
+    sized = sized.withColumn("_source", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
     targets = written(source_targets(sized.select("source", "size"), weights, most), "source-targets")
-    targets = targets.withColumnRenamed("source", "_source")
-    dealt = (sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("block", F.pmod("mark", "blocks")))
-    counts = written(dealt.groupBy("_source", "block").agg(F.count("*").alias("block_rows")), "source-blocks")
+    targets = targets.select(F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("_source"), "blocks", "source_size", "target")
+    large = written(large_documents(sized.select("_source", "mark", "size").join(targets, "_source"), most), "large-documents")
+    fixed = large.groupBy("_source").agg(F.sum(F.col("size") * F.col("n")).alias("large_size"),
+                                         F.sum(F.col("size") * F.col("n") * F.col("whole")).alias("large_words"))
+    left = F.col("target") - F.coalesce("large_words", F.lit(0))
+    expected = F.try_divide(left, F.col("source_size") - F.coalesce("large_size", F.lit(0)))
+    targets = written(targets.join(fixed, "_source", "left").select(
+        "_source", "blocks", "source_size", "target",
+        F.greatest(F.least(F.coalesce(expected, F.lit(0.0)), F.lit(float(most))), F.lit(0.0)).alias("expected")), "expected-copies")
+
+    dealt = (sized.join(targets, "_source").join(large.select("_source", "mark", "whole"), ["_source", "mark"], "left")
+             .withColumns({"block": F.pmod("mark", "blocks"), "small": F.col("whole").isNull()}))
+    counts = written(dealt.where("small").groupBy("_source", "block").agg(F.count("*").alias("block_rows")), "source-blocks")
     earlier = Window.partitionBy("_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(F.col("_source").alias("_of"), F.col("block").alias("_block"), "block_rows",
-                           F.coalesce(F.sum("block_rows").over(earlier), F.lit(0)).alias("rows_before"))
+    counts = counts.select("_source", "block", "block_rows", F.coalesce(F.sum("block_rows").over(earlier), F.lit(0)).alias("rows_before"))
 
-    rank = F.row_number().over(Window.partitionBy("source", "block").orderBy("size", "mark"))
+    rank = F.row_number().over(Window.partitionBy("_source", "block", "small").orderBy("size", "mark"))
     there_and_back = F.when(F.col("rank") % 2 == 1, (F.col("rank") + 1) / 2).otherwise(
         F.col("block_rows") + 1 - F.col("rank") / 2)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     passed = F.floor(offset + F.col("expected") * F.col("position"))
     passed_before = F.floor(offset + F.col("expected") * (F.col("position") - 1))
-    return (dealt.withColumn("rank", rank)
-            .join(counts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_block")))
-            .withColumns({"position": F.col("rows_before") + there_and_back, "expected": expected})
-            .select("doc", "size", "source_size", "target", (passed - passed_before).alias("copies")))
+    return (dealt.withColumn("rank", rank).join(counts, ["_source", "block"], "left")
+            .withColumn("position", F.col("rows_before") + there_and_back)
+            .select("doc", "size", "source_size", "target", F.coalesce("whole", passed - passed_before).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
