@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from vacancyscope.llm import mixture, sharding, text_outliers, token_lengths
@@ -154,3 +155,13 @@ def test_rebalancing_moves_few_slots(docs):
     stored = sharding.store_map(docs.sparkSession, grown, 2)
     again = sharding.slot_sizes(docs, stored)
     assert [(s.slot, s.shard) for s in again] == [(s.slot, s.shard) for s in grown]
+
+
+def test_estimates_do_not_depend_on_other_groups(spark):
+    """A skewed group settles later than thousands of even ones beside it."""
+    rng = np.random.default_rng(1)
+    late = [("late", [*map(float, x)]) for x in rng.lognormal(0, 1, (400, 5)) * [1, 2, 3, 4, 5]]
+    even = [(f"even {i % 40}", [*map(float, x)]) for i, x in enumerate(rng.normal(0, 3, (1600, 5)))]
+    alone, beside = (text_outliers.usual_documents(spark.createDataFrame(rows, "group string, x array<double>"))
+                     .where("group = 'late'").first() for rows in (late, late + even))
+    assert np.allclose(alone["centre"], beside["centre"]) and alone["volume"] == pytest.approx(beside["volume"])

@@ -1,8 +1,12 @@
 """Language profiles and toxicity scores on held-out texts; all texts are made up here."""
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from vacancyscope.llm import language_id, toxicity
+from vacancyscope.llm.language_id import _letter
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ver", "eit"], "cc": ["ção", "lh", "ões", "qu"]}
 
@@ -28,6 +32,30 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_bundles_equal_adding_one_trigram_at_a_time():
+    random.seed(3)
+    texts = [_text("aa", 5), None, "", "Ab, b!c 1 é", "".join(chr(random.randrange(0x4E00, 0x9FFF)) for _ in range(9000))] * 60
+    found = language_id._vectors(texts, list(range(len(texts))), len(texts))
+    for text, vector in list(zip(texts, found))[:5]:
+        letters = " ".join("".join(c if c.isalpha() else " " for c in (text or "").lower()).split())
+        codes = [0, *(0 if c == " " else ord(c) for c in letters), 0] if letters else []
+        wanted = np.zeros(language_id.DIMENSIONS)
+        for a, b, c in zip(codes, codes[1:], codes[2:]):
+            wanted += np.roll(_letter(a), 2).astype(int) * np.roll(_letter(b), 1) * _letter(c)
+        assert (vector == wanted).all()
+    assert (found[:5] == found[-5:]).all()
+
+
+def test_many_short_texts_in_many_letters_need_little_memory():
+    random.seed(3)
+    texts = ["".join(chr(random.randrange(0x4E00, 0x9FFF)) for _ in range(26)) for _ in range(10_000)]
+    tracemalloc.start()
+    language_id._vectors(texts, list(range(len(texts))), len(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6
+
+
 def _toxicity_rows() -> tuple[list, list]:
     """Insults make a text toxic; "women" is named mostly in toxic ones, "men" mostly in others."""
     random.seed(4)

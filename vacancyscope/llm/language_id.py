@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from vacancyscope.llm.stages import table
 
-#: Length of the vectors, and letters whose trigrams are bundled at a time.
-DIMENSIONS, BLOCK = 1024, 1 << 18
+#: Length of the vectors, letters and texts whose trigrams are bundled at a time, and trigrams bound at a time.
+DIMENSIONS, BLOCK, BLOCK_TEXTS, BLOCK_GRAMS = 1024, 1 << 18, 256, 1 << 13
 UNKNOWN = "und"
 _BITS = 21
 
@@ -54,13 +54,19 @@ def _bundles(codes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
                                return_inverse=True)
     vectors = np.stack([_letter(c) for c in letters.tolist()])
     first, second, third = index.reshape(3, -1)
-    bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
-    often = np.bincount(owner * len(grams) + which, minlength=count * len(grams)).reshape(count, -1)
-    return often.astype(np.float32) @ bound.astype(np.float32)
+    twice, once = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
+    total = np.zeros((count, DIMENSIONS), np.float32)
+    for at in range(0, len(grams), BLOCK_GRAMS):
+        part = slice(at, at + BLOCK_GRAMS)
+        bound = twice[first[part]] * once[second[part]] * vectors[third[part]]
+        here = (which >= at) & (which < at + BLOCK_GRAMS)
+        often = np.bincount(owner[here] * len(bound) + which[here] - at, minlength=count * len(bound)).reshape(count, -1)
+        total += often.astype(np.float32) @ bound.astype(np.float32)
+    return total
 
 
 def _vectors(texts: list[str | None], owners: list[int], count: int) -> np.ndarray:
-    """The bundles of ``count`` owners over all their texts, a block of letters at a time."""
+    """The bundles of ``count`` owners over all their texts, a block at a time."""
     total = np.zeros((count, DIMENSIONS), np.float32)
     codes, marks, size = [], [], 0
 
@@ -75,7 +81,7 @@ def _vectors(texts: list[str | None], owners: list[int], count: int) -> np.ndarr
                 codes.append(grams)
                 marks.append(np.full(len(grams), owner))
                 size += len(grams)
-            if size >= BLOCK:
+            if size >= BLOCK or len(codes) >= BLOCK_TEXTS:
                 add()
                 codes, marks, size = [], [], 0
     if size:

@@ -21,7 +21,6 @@ keeps them; repeated rows are judged one by one. A whole collection of less than
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,15 +134,22 @@ def _concentrate(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def usual_documents(rows: DataFrame) -> DataFrame:
-    """Per ``group`` of the vectors ``x``: centre and inverse covariance of minimum determinant."""
-    best = written(_with_inverse(_first_estimate(rows)), "usual-documents")
-    volume = math.inf
-    while True:
-        found = written(_with_inverse(_concentrate(rows, best)), "usual-documents")
-        now = found.agg(F.avg("volume")).first()[0]
-        if now is None or now > volume - 1e-3:
-            return best
-        best, volume = found, now
+    """Per ``group`` of the vectors ``x``: centre and inverse covariance of minimum determinant.
+
+    Each group keeps its best estimate and goes on for as long as its own determinant falls, however many
+    other groups there are.
+    """
+    found = written(_with_inverse(_first_estimate(rows)).withColumns(
+        {"volume": F.lit(float("inf")), "settled": F.lit(False)}), "usual-documents")
+    while not found.where("not settled").isEmpty():
+        open_groups = found.where("not settled").drop("settled")
+        better = _with_inverse(_concentrate(rows, open_groups.drop("volume"))).alias("new")
+        old = open_groups.alias("old").join(better, "group", "left")
+        falls = F.coalesce(F.col("new.volume") < F.col("old.volume") - 1e-3, F.lit(False))
+        now = old.select("group", *[F.when(falls, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c)
+                                    for c in ("centre", "volume", "inverse")], (~falls).alias("settled"))
+        found = written(found.where("settled").unionByName(now), "usual-documents")
+    return found.drop("settled")
 
 
 def _estimates_for(rows: DataFrame) -> DataFrame:
