@@ -143,7 +143,20 @@ def test_shards_are_even_and_gapless(docs):
     assert sharding.shard_documents(docs.limit(0), ["doc_id"]).count() == 0
 
 
-def test_rebalancing_moves_few_slots(docs):
+def test_next_run_starts_from_the_stored_map(docs, tmp_path):
+    """A second collection, with half the documents and one more shard, hardly moves what stays."""
+    maps = f"{tmp_path}/maps"
+    place = lambda rows: {(r["doc"]["doc_id"], r["text_crc32"]): r["shard"] for r in rows.collect()}
+    first = place(sharding.shard_documents(docs, ["doc_id"], 4, maps))
+    same = place(sharding.shard_documents(docs, ["doc_id"], 4, maps))
+    half = place(sharding.shard_documents(docs.where("doc_id % 2 = 0"), ["doc_id"], 4, maps))
+    grown = place(sharding.shard_documents(docs, ["doc_id"], 5, maps))
+    assert same == first and sharding.newest_map(docs.sparkSession, maps)[0] == 4
+    assert sum(first[d] != shard for d, shard in half.items()) < 0.2 * len(half)
+    assert set(grown.values()) == set(range(5)) and sum(first[d] != shard for d, shard in grown.items()) < 0.4 * len(grown)
+
+
+def test_rebalancing_moves_few_slots(docs, tmp_path):
     first = sharding.plan_shards(sharding.slot_sizes(docs), 4)
     grown = sharding.plan_shards(first, 5)
     moved = [b for a, b in zip(first, grown) if a.shard != b.shard]
@@ -152,7 +165,7 @@ def test_rebalancing_moves_few_slots(docs):
     for slot in grown:
         load[slot.shard] += slot.size
     assert len(load) == 5 and max(load.values()) <= 1.02 * min(load.values())
-    stored = sharding.store_map(docs.sparkSession, grown, 2)
+    stored = sharding.store_map(docs.sparkSession, grown, str(tmp_path), 2)
     again = sharding.slot_sizes(docs, stored)
     assert [(s.slot, s.shard) for s in again] == [(s.slot, s.shard) for s in grown]
 

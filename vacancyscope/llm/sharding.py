@@ -14,14 +14,17 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vacancyscope.llm.stages import table, written
+from vacancyscope.llm.stages import table
+from vacancyscope.session import work_dir
 
 SLOTS = 8192
 #: Bytes that each record takes beside its text.
 RECORD_BYTES = 8
+_MAP = "slot int, slot_bytes long, slot_rows long, shard int, rows_before long"
 
 
 @dataclass(frozen=True)
@@ -64,16 +67,29 @@ def plan_shards(slots: list[Slot], shards: int) -> list[Slot]:
         load[empty] += best.size
 
 
-def store_map(spark: SparkSession, slots: list[Slot], version: int) -> DataFrame:
-    """Write one version of the slot map: version, slot, size, rows, shard, and how many rows of the
+def store_map(spark: SparkSession, slots: list[Slot], folder: str, version: int) -> DataFrame:
+    """Add one version of the slot map to ``folder``: slot, bytes, rows, shard, and how many rows of the
     shard lie in earlier slots."""
     seen: dict[int, int] = {}
     rows = []
     for x in slots:
-        rows.append((version, x.slot, x.size, x.rows, x.shard, seen.get(x.shard, 0)))
+        rows.append((x.slot, x.size, x.rows, x.shard, seen.get(x.shard, 0)))
         seen[x.shard] = seen.get(x.shard, 0) + x.rows
-    schema = "version int, slot int, slot_bytes long, slot_rows long, shard int, rows_before long"
-    return written(spark.createDataFrame(rows, schema).coalesce(1), f"slot-map-v{version}")
+    path = f"{folder.rstrip('/')}/version={version}"
+    spark.createDataFrame(rows, _MAP).coalesce(1).write.parquet(path)
+    return spark.read.schema(_MAP).parquet(path)
+
+
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the latest version in ``folder``; 0 and None before the first."""
+    try:
+        maps = spark.read.schema(f"{_MAP}, version int").parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    version = maps.agg(F.max("version")).first()[0]
+    return (version, maps.where(F.col("version") == version)) if version else (0, None)
 
 
 def _slotted(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -83,10 +99,13 @@ def _slotted(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def slot_sizes(docs: DataFrame, current: DataFrame | None = None) -> list[Slot]:
-    """Bytes and rows of each slot in use, with the shard that the map ``current`` gives it."""
+    """Bytes and rows of each slot in use, with the shard that the map ``current`` gives it.
+
+    Slots that are in the map but have no documents now keep their shard.
+    """
     sums = _slotted(docs, ["doc_id"]).groupBy("slot").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    sums = sums.join(current.select("slot", "shard"), "slot", "left") if current else sums.withColumn("shard", F.lit(None))
-    return [Slot(r["slot"], r["size"], r["rows"], r["shard"]) for r in sums.orderBy("slot").collect()]
+    sums = sums.join(current.select("slot", "shard"), "slot", "full") if current else sums.withColumn("shard", F.lit(None))
+    return [Slot(r["slot"], r["size"] or 0, r["rows"] or 0, r["shard"]) for r in sums.orderBy("slot").collect()]
 
 
 def assign_shards(docs: DataFrame, keep: list[str], slot_map: DataFrame) -> DataFrame:
@@ -99,10 +118,16 @@ def assign_shards(docs: DataFrame, keep: list[str], slot_map: DataFrame) -> Data
                     (F.col("rows_before") + F.col("place")).alias("position")))
 
 
-def shard_documents(docs: DataFrame, keep: list[str], shards: int = 24) -> DataFrame:
-    """Plan and store a first slot map for ``docs`` and assign every row by it."""
-    slot_map = store_map(docs.sparkSession, plan_shards(slot_sizes(docs), shards), 1)
-    return assign_shards(docs, keep, slot_map)
+def shard_documents(docs: DataFrame, keep: list[str], shards: int = 24, maps: str | None = None) -> DataFrame:
+    """Assign every row by a slot map for ``docs``.
+
+    ``maps`` is the folder with the map's versions. Planning starts from the newest, so that few documents
+    change their shard, and adds the next. By default a new folder gets a first version.
+    """
+    spark = docs.sparkSession
+    folder = maps or work_dir(spark, "slot-maps")
+    version, current = newest_map(spark, folder)
+    return assign_shards(docs, keep, store_map(spark, plan_shards(slot_sizes(docs, current), shards), folder, version + 1))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
