@@ -5,11 +5,14 @@ The documents are made-up word sequences built by the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 import re
 
-from vacancyscope.operators import similarity
+from vacancyscope.operators import similarity, vacancies
+from vacancyscope.operators.groups import connected_groups
+from vacancyscope.sources.tables import SearchTerms
 
 
 def _docs():
@@ -76,3 +79,45 @@ def test_pairs_within_groups(spark):
     for block in (100, 2):
         got = [(r.k_a, r.k_b) for r in similarity.pairs_within(df, ["g"], "k", block=block).collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_short_pages_are_compared_as_strictly(spark):
+    """Short made-up pages with one phrase in common: near copies are found, and nothing else becomes a candidate."""
+    rng = random.Random(3)
+    pages = {f"P{i:04d}": "apply now via our web site " + " ".join(f"{rng.randrange(10**6)}" for _ in range(18)) for i in range(2000)}
+    pages |= {f"Q{i:04d}": pages[f"P{i:04d}"] + " x" for i in range(100)}
+    docs = spark.createDataFrame(sorted(pages.items()), "filename string, text string")
+    sets = similarity.shingle_sets(docs).withColumnRenamed("filename", "set_id")
+    keys = [tuple(r.k) for r in sets.select(similarity.band_keys("shingles", 20, 5).alias("k")).collect()]
+    shared = sum(len(list(own)) - 1 for band in range(20) for _, own in itertools.groupby(sorted(k[band] for k in keys)))
+    assert shared <= 100 * 20
+    found = {(r.filename_a, r.filename_b) for r in similarity.near_duplicate_pairs(similarity.shingle_sets(docs)).collect()}
+    assert found == {(f"P{i:04d}", f"Q{i:04d}") for i in range(100)}
+
+
+def test_connected_groups(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    rows = chain + [(100, 101), (102, 101), (7, 5), (200, 200)]
+    random.Random(1).shuffle(rows)
+    found = {r.node: r.root for r in connected_groups(spark.createDataFrame(rows, "a int, b int"), "a", "b").collect()}
+    assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100, 200: 200}
+    assert connected_groups(spark.createDataFrame([], "a int, b int"), "a", "b").collect() == []
+
+
+def test_reposts(spark):
+    texts = _docs() | {f"Z{i:04d}": "<p>this vacancy is closed now</p>" for i in range(3000)} | {"C002": "", "C003": "short text"}
+    docs = spark.createDataFrame(sorted(texts.items()), "filename string, text string")
+    groups = similarity.repost_groups(docs, similarity.shingle_sets(docs))
+    found = {r.filename: (r.group_id, r.n_adverts) for r in groups.collect()}
+    assert found == ({f"A00{i}": ("A001", 4) for i in range(1, 5)} | {n: (n, 1) for n in ("A005", "C001", "C002", "C003", "D001")}
+                     | {"B001": ("B001", 2), "B002": ("B001", 2)} | {f"Z{i:04d}": ("Z0000", 3000) for i in range(3000)})
+    page = "<h1>{}</h1><table><tr><td>Placed on:</td><td>{}</td></tr></table>"
+    adverts = {"A001": ("data engineer", "2 May 2021"), "A002": ("data engineer", "1 May 2021"), "A003": ("nurse", "3 May 2021"),
+               "A004": ("data engineer", "1 May 2022"), "B001": ("nurse", "1 May 2021"), "B002": ("nurse", "")}
+    when = dt.datetime(2023, 1, 1)
+    files = spark.createDataFrame([(f"/c/{n}123", f"{n}123", "c", when, bytearray(page.format(*a).encode())) for n, a in adverts.items()],
+                                  "file_path string, file_name string, crawl string, modified_at timestamp, content binary")
+    groups = spark.createDataFrame([(f"{n}123", found[n][0]) for n in adverts], "filename string, group_id string")
+    rates = vacancies.repost_rates(files, groups, SearchTerms(("data engineer",), ())).collect()
+    assert {(r.year, r.cohort): (r.n_adverts, r.n_reposts, r.pct_reposts) for r in rates} == {
+        (2021, "all"): (4, 2, 50.0), (2021, "matches"): (2, 1, 50.0), (2022, "all"): (1, 1, 100.0), (2022, "matches"): (1, 1, 100.0)}

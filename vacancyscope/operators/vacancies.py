@@ -96,6 +96,22 @@ def hours_mix(files: DataFrame, terms: SearchTerms) -> DataFrame:
                  F.count_if(F.expr("not full and not part")).alias("n_unknown")))
 
 
+def repost_rates(files: DataFrame, groups: DataFrame, terms: SearchTerms) -> DataFrame:
+    """Per year and cohort: adverts, and those whose vacancy an earlier advert of their group had opened.
+
+    ``groups`` has filename and group_id. Adverts without a title or a placed-on date don't count.
+    """
+    rows = (newest_details(files, ["job_title", "date_text"], {}).join(groups.select("filename", "group_id"), "filename")
+            .withColumn("placed_on", parse_placed_on(F.col("date_text"))).where("job_title is not null and placed_on is not null"))
+    opening = rows.groupBy("group_id").agg(F.min(F.struct("placed_on", "filename"))["filename"].alias("opening"))
+    cohorts = F.when(matches(terms), F.array(F.lit("all"), F.lit("matches"))).otherwise(F.array(F.lit("all")))
+    counts = (rows.join(opening, "group_id")
+              .select(F.year("placed_on").alias("year"), (F.col("filename") != F.col("opening")).alias("repost"),
+                      F.explode(cohorts).alias("cohort"))
+              .groupBy("year", "cohort").agg(F.count("*").alias("n_adverts"), F.count_if("repost").alias("n_reposts")))
+    return counts.withColumn("pct_reposts", F.lit(100.0) * F.col("n_reposts") / F.col("n_adverts"))
+
+
 def advert_history(parsed: DataFrame) -> DataFrame:
     """One row per period in which an advert's fields stayed the same.
 

@@ -177,15 +177,31 @@ def contract_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- near duplicates
 
-def near_duplicate_adverts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Pairs of different adverts whose newest pages carry almost the same text."""
-    files = advert_files(spark, data_dir).where(extract.is_advert(F.col("file_name")))
+def newest_texts(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The name of every advert in ``files``, and the shingles of its newest page."""
+    files = files.where(extract.is_advert(F.col("file_name")))
     newest = (files.groupBy(F.col("file_name").alias("filename"))
               .agg(F.max(F.struct("modified_at", "file_path")).alias("v")).select("filename", "v.file_path"))
     pages = files.select("file_path", extract.decode_page(F.col("content")).alias("text"))
     # Shingles are made in the scan, so the join moves them and no page.
     sets = similarity.shingle_sets(pages, key="file_path").join(newest, "file_path").select("filename", "shingles")
-    return similarity.near_duplicate_pairs(sets, threshold=threshold)
+    return newest.select("filename"), sets
+
+
+def near_duplicate_adverts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of different adverts whose newest pages carry almost the same text."""
+    return similarity.near_duplicate_pairs(newest_texts(advert_files(spark, data_dir))[1], threshold=threshold)
+
+
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every advert with the group of adverts that carry almost the same text."""
+    return similarity.repost_groups(*newest_texts(read_table(spark, data_dir, "detail_files")))
+
+
+def repost_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many adverts of a year only post an earlier vacancy again."""
+    return vacancies.repost_rates(read_table(spark, data_dir, "detail_files"), repost_groups(spark, data_dir),
+                                  read_terms(spark, data_dir))
 
 
 # -------------------------------------------------------------- models
