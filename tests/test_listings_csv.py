@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from vacancyscope.plans import runs
+from vacancyscope.sources import snapshots as snap
 from vacancyscope.sources.folders import read_listings_csv
+from vacancyscope.sources.snapshot_store import latest_stored_snapshot, store_snapshots, stored_snapshots
+from vacancyscope.sources.tables import listing_rows
 
 FILES = {
     "1_processed_jobs_2021-01-01.csv":
@@ -56,3 +59,20 @@ def test_order_of_columns_does_not_matter(spark, tmp_path):
 def test_empty_folder_and_file(spark, tmp_path):
     (tmp_path / "1_processed_jobs_2021-01-01.csv").write_text("")
     assert runs.import_listings(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+
+
+def test_latest_snapshot_reads_one_partition(spark, small, tmp_path):
+    typed, store = snap.typed_listings(listing_rows(spark, small)), f"{tmp_path}/store"
+    store_snapshots(typed.where("kind = 'parsed'"), store)
+    assert latest_stored_snapshot(spark, store).select("kind").distinct().collect()[0].kind == "parsed"
+    store_snapshots(typed.where("kind = 'merged'"), store)
+    latest, wanted = latest_stored_snapshot(spark, store), snap.latest_snapshot(typed)
+    columns = ["source_file", *snap.LISTING_FIELDS]
+    assert latest.count() and sorted(map(str, latest.select(columns).collect())) == sorted(map(str, wanted.select(columns).collect()))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan and "PushedFilters: []" in plan
+
+    # Storing a snapshot again replaces it and leaves the others alone.
+    before = stored_snapshots(spark, store).count()
+    store_snapshots(typed.where("kind = 'merged'"), store)
+    assert stored_snapshots(spark, store).count() == before

@@ -31,6 +31,7 @@ from vacancyscope.session import work_dir
 from vacancyscope.sources import snapshots as snap
 from vacancyscope.sources.folders import read_listings_csv, saved_listings, saved_pages, snapshot_lines
 from vacancyscope.sources.listings_csv import read_listings
+from vacancyscope.sources.snapshot_store import store_snapshots, stored_snapshots
 from vacancyscope.sources.tables import (Marker, SearchTerms, advert_files, listing_rows, read_markers,
                                          read_terms)
 
@@ -256,13 +257,13 @@ def adverts_to_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_listings(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Read a folder of listings CSV files into one typed table, and set lines with too many cells aside.
 
-    The table is written to ``listings.parquet`` in ``out_dir``, and source_file and text of the other
-    lines to ``quarantine.parquet``.
+    The table is written to ``listings.parquet`` in ``out_dir``, partitioned by kind and date (see
+    ``sources.snapshot_store``), and source_file and text of the other lines to ``quarantine.parquet``.
     """
     out, lines = out_dir.rstrip("/"), snapshot_lines(spark, folder)
     lines.where("malformed is not null").select("source_file", "malformed").write.mode("error").parquet(f"{out}/quarantine.parquet")
-    typed = snap.typed_listings(lines.where("malformed is null")).where("kind is not null").drop("problems")
-    return _stage(typed, f"{out}/listings.parquet")
+    store_snapshots(snap.typed_listings(lines.where("malformed is null")), f"{out}/listings.parquet")
+    return stored_snapshots(spark, f"{out}/listings.parquet")
 
 
 # ------------------------------------------------------ history update
