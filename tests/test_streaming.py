@@ -65,6 +65,20 @@ def test_stream_listings_restart(spark, small, arrivals):
     assert _rows(ingest.first_seen_table(spark, first.output)) == _rows(versions.first_seen(files))
 
 
+def test_new_adverts_are_reported_once(spark, arrivals):
+    """Over many batches and a restart, each advert appears once in the log, in the batch of its first file."""
+    root, _, crawls, files = arrivals
+    work = tempfile.mkdtemp(prefix="stream-new-")
+    paths, half = ingest.StreamPaths(f"{work}/ckpt", f"{work}/out"), len(crawls) // 2
+    for part in ((0, half), (half, len(crawls))):
+        _deliver(root, f"{work}/in", *part)
+        ingest.first_seen_ingest(ingest.advert_file_stream(spark, f"{work}/in", max_files_per_trigger=5), paths)
+        names = [r.filename for r in ingest.reported_adverts(spark, paths.output).collect()]
+        seen = files.where(F.col("crawl").isin(crawls[:part[1]]) & extract.is_advert(F.col("file_name")))
+        assert sorted(names) == sorted(r.file_name for r in seen.select("file_name").distinct().collect())
+    assert files.where(extract.is_advert(F.col("file_name"))).count() > len(names)
+
+
 def test_stream_yearly_share(spark, small, arrivals):
     root, staged, crawls, files = arrivals
     markers, terms = read_markers(spark, small), read_terms(spark, small)
