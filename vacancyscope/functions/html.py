@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancyscope.functions.page_reader import read_fields
+from vacancyscope.functions import page_reader
+
+# The reader travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(page_reader)
 
 # Comments, scripts and styles hold text that is not page content. One that is never closed runs to the end.
 _NOISE = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
@@ -33,7 +37,7 @@ def page_fields(page: Column, cells: Mapping[str, Sequence[tuple[str, str]]], ro
 
     @F.arrow_udf(", ".join(f"`{name}` string" for name in names))
     def fields(pages: pa.Array) -> pa.Array:
-        rows = [(None,) * len(names) if page is None else read_fields(page, labels, role) for page in pages.to_pylist()]
+        rows = [(None,) * len(names) if page is None else page_reader.read_fields(page, labels, role) for page in pages.to_pylist()]
         columns = zip(*rows) if rows else [()] * len(names)
         return pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in columns], names=names)
     return fields(page)
