@@ -58,9 +58,8 @@ def test_arrival_lags(files):
 
 
 def test_unparsed_salary_texts(files):
-    names = files.select("file_path", F.col("file_name").alias("filename"))
-    normalised = salary_text.normalised_from_files(files, [Marker(0, 0, "\u00a3", "GBP", 1.0)])
-    assert {tuple(r) for r in salary_text.unparsed_salary_texts(normalised, names).collect()} == {
+    found = salary_text.unparsed_salary_texts(files, [Marker(0, 0, "\u00a3", "GBP", 1.0)])
+    assert {tuple(r) for r in found.collect()} == {
         ("Competitive", 3, 2), ("On application", 1, 1)}
 
 

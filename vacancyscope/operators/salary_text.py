@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vacancyscope.functions.salary import (LOWER_GBP, UPPER_GBP, clean_salary_text, found_amounts_sql,
                                            with_salary)
 from vacancyscope.functions.text import strip_ws
-from vacancyscope.operators.extract import extract_salary_text
+from vacancyscope.operators.extract import adverts_with_page, extract_fields, extract_salary_text
 from vacancyscope.sources.tables import Marker
 
 
@@ -43,15 +43,12 @@ def normalised_from_files(files: DataFrame, markers: Sequence[Marker]) -> DataFr
     return normalise_salary(extract_salary_text(files), markers)
 
 
-def unparsed_salary_texts(normalised: DataFrame, names: DataFrame) -> DataFrame:
-    """Distinct trimmed salary texts that yield no salary, most frequent first to tune rules.
-
-    ``names`` maps ``file_path`` to ``filename``.
-    """
-    rows = (normalised.where(F.col("salary").isNull())
-            .withColumn("salary_text", strip_ws(F.col("salary_text")))
-            .where(F.col("salary_text") != "")
-            .join(names, on="file_path"))
+def unparsed_salary_texts(files: DataFrame, markers: Sequence[Marker]) -> DataFrame:
+    """Distinct trimmed salary texts that yield no salary, with their files and adverts, to tune rules."""
+    texts = extract_fields(adverts_with_page(files), fields=["salary_text"]).where(F.col("salary_text").isNotNull())
+    rows = (with_salary(texts, "salary_text", markers).where(F.col("salary").isNull())
+            .select("filename", strip_ws(F.col("salary_text")).alias("salary_text"))
+            .where(F.col("salary_text") != ""))
     return rows.groupBy("salary_text").agg(F.count(F.lit(1)).alias("n_files"),
                                            F.count_distinct("filename").alias("n_adverts"))
 

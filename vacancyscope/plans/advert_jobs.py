@@ -109,9 +109,7 @@ def normalise_salary_as_written(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unparsed_salary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = advert_files(spark, data_dir)
-    names = files.select("file_path", F.col("file_name").alias("filename"))
-    return salary_text.unparsed_salary_texts(normalise_salary(spark, data_dir), names)
+    return salary_text.unparsed_salary_texts(advert_files(spark, data_dir), read_markers(spark, data_dir))
 
 
 def salary_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
