@@ -112,3 +112,15 @@ def test_from_html_files_to_yearly_share(spark, tmp_path):
     # A second update that starts from the merged listings changes nothing.
     again = runs.update_history(spark, f"{tmp_path}/pages", f"{tmp_path}/out", MARKERS, TERMS, f"{tmp_path}/out2", "2021-03-01")
     assert _rows(again.summary) == _rows(run.summary)
+
+
+def test_each_crawl_is_written_together(spark, tmp_path):
+    for i in range(300):
+        path = tmp_path / f"pages/crawl_{i % 3}/w0/{'_AB' if i % 2 else 'AAA'}{i:03d}"
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_bytes(_page("Software Engineer", Placed_on="1 January 2021"))
+    write_listings_csv(spark.createDataFrame([], LISTINGS_SCHEMA), f"{tmp_path}/listings", "parsed", "2021-01-01")
+    run = runs.update_history(spark, f"{tmp_path}/pages", f"{tmp_path}/listings", MARKERS, TERMS, f"{tmp_path}/out", "2021-02-01")
+    assert _rows(run.summary) == [(2021, 300, 300, 100.0)]
+    written = [path.parent.name for path in (tmp_path / "out/parsed").glob("*/*.csv")]
+    assert sorted(written) == ["crawl=crawl_0", "crawl=crawl_1", "crawl=crawl_2"]

@@ -279,7 +279,8 @@ def update_history(spark: SparkSession, pages_dir: str, listings_dir: str, marke
     """
     out, label = out_dir.rstrip("/"), run_date or today()
     parsed = extract.parse_adverts(saved_pages(spark, pages_dir), markers, keep=("crawl",))
-    cells = parsed.select("crawl", *snap.csv_columns())
+    # Crawls are brought together first, else every task would write a file for each.
+    cells = parsed.select("crawl", *snap.csv_columns()).hint("rebalance", F.col("crawl"))
     cells.write.mode("error").options(**snap.CSV_WRITE_OPTIONS).partitionBy("crawl").csv(f"{out}/parsed")
     crawls = read_listings(spark, f"{out}/parsed", r"^(.*/parsed)/crawl=")
     crawl = F.url_decode(F.regexp_extract("source_path", r"/crawl=([^/]*)/", 1))

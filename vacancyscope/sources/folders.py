@@ -7,27 +7,32 @@ many small files spends most of its time opening them.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancyscope.session import checkpoint_root
 from vacancyscope.sources.listings_csv import read_listings
+from vacancyscope.sources.page_archive import archived_pages, list_files, read_files
 from vacancyscope.sources.snapshots import LISTING_FIELDS
 
+#: Bytes of pages that a task reads.
+_TASK_BYTES = 32 << 20
+
 
 def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``; ``crawl`` is the first folder on the way to it.
+    """One row per file below ``folder``, hidden ones too; ``crawl`` is the first folder on the way to it.
 
-    Spark skips hidden files, whose names begin with a dot or an underscore.
+    Tasks list the files and deal them out evenly before they read any. Spark's own reader would give
+    a task 32 small files at most, and lists all of them on the driver.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
-    name = folder.rstrip("/").rsplit("/", 1)[-1]
-    below = F.element_at(F.split("path", f"/{re.escape(name)}/", 2), 2)
-    return files.select(
-        F.col("path").alias("file_path"), F.substring_index("path", "/", -1).alias("file_name"),
-        F.when(F.contains(below, F.lit("/")), F.substring_index(below, "/", 1)).otherwise(F.lit(name)).alias("crawl"),
-        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"), "content")
+    checkpoint_root(spark)
+    files = list_files(spark, folder).checkpoint()
+    size = files.agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
+    tasks = max(4 * spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    place = folder.rstrip("/")
+    pages = archived_pages(read_files(files.withColumn("part", F.lit(0).cast("long")).repartition(tasks), folder))
+    return pages.withColumns({"file_path": F.concat(F.lit(place), "file_path"),
+                              "crawl": F.coalesce("crawl", F.lit(place.rsplit("/", 1)[-1]))})
 
 
 def snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return folders.repartition(max(1, len(top))).mapInArrow(listed, "file_path string, size_bytes long").union(files)
 
 
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add modified_at and content to ``files``, which has file_path (below ``folder``) and part."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        names = ["file_path", "modified_at", "content", "part"]
+        types = [pa.string(), pa.timestamp("us", "UTC"), pa.binary(), pa.int64()]
+
+        def handed(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        rows, size = [], 0
+        for batch in batches:
+            for path, part in zip(batch["file_path"].to_pylist(), batch["part"].to_pylist()):
+                place = root.rstrip("/") + path
+                with system.open_input_stream(place) as file:
+                    content = file.read()
+                rows.append((path, system.get_file_info(place).mtime, content, part))
+                size += len(content)
+                if size >= _BATCH_BYTES:
+                    yield handed(rows)
+                    rows, size = [], 0
+        if rows:
+            yield handed(rows)
+    return files.select("file_path", "part").mapInArrow(read, _SCHEMA)
+
+
 def deal_to_parts(files: DataFrame, part_bytes: int, first_part: int = 0) -> DataFrame:
     """file_path and part for each row of ``files``.
 
@@ -87,28 +112,7 @@ def pack_pages(spark: SparkSession, folder: str, archive: str, part_bytes: int =
     last = packed.agg(F.max("part")).first()[0]
     new = list_files(spark, folder).join(packed.select("file_path"), "file_path", "left_anti")
     parts = deal_to_parts(new, part_bytes, 0 if last is None else last + 1)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
-        names = ["file_path", "modified_at", "content", "part"]
-        types = [pa.string(), pa.timestamp("us", "UTC"), pa.binary(), pa.int64()]
-
-        def handed(rows: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-        rows, size = [], 0
-        for batch in batches:
-            for path, part in zip(batch["file_path"].to_pylist(), batch["part"].to_pylist()):
-                place = root.rstrip("/") + path
-                with system.open_input_stream(place) as file:
-                    content = file.read()
-                rows.append((path, system.get_file_info(place).mtime, content, part))
-                size += len(content)
-                if size >= _BATCH_BYTES:
-                    yield handed(rows)
-                    rows, size = [], 0
-        if rows:
-            yield handed(rows)
-    pages = parts.repartition("part").sortWithinPartitions("part", "file_path").mapInArrow(read, _SCHEMA)
+    pages = read_files(parts.repartition("part").sortWithinPartitions("part", "file_path"), folder)
     pages.write.mode("append").partitionBy("part").parquet(archive)
     return read_archive(spark, archive)
 
