@@ -11,7 +11,7 @@ import os
 import pytest
 
 from vacancyscope.operators import extract
-from vacancyscope.sources.tables import read_markers
+from vacancyscope.sources.tables import advert_files, read_markers
 
 ABC123 = """<h1>Research Software Engineer</h1>
 <h3>University of Exampleton - Department of Physics</h3>
@@ -174,3 +174,13 @@ def test_labels_and_references_in_other_spellings(spark, data_root):
     a, b = got["ABC001"], got["ABC002"]
     assert (a.job_title, a.organisation, a.location, round(a.salary)) == ("a's", "r&d ltd", "leeds", 42500)
     assert (b.job_title, b.role, b.location, b.salary) == ("\U0001f600 b", "clerical", "york", 30000.0)
+
+
+def _python_steps(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return {step for step in ("BatchEvalPython", "ArrowEvalPython") if step in plan}
+
+
+def test_titles_are_read_from_few_pages_at_a_time(spark, small):
+    # Spark hands an Arrow function thousands of pages at once, and a plain one a hundred.
+    assert _python_steps(extract.extract_title(advert_files(spark, small))) == {"BatchEvalPython"}
