@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vacancyscope.sources.page_archive import archived_pages, deal_to_parts, pack_pages, read_archive
+from vacancyscope.sources.page_archive import archived_pages, deal_to_parts, list_files, pack_pages, read_archive, read_files
 
 
 def _save(folder, files):
@@ -58,3 +59,25 @@ def test_parts_of_many_small_files_are_even(spark):
     sizes = deal_to_parts(files, 1_000_000).join(files, "file_path").groupBy("part").agg(F.sum("size_bytes").alias("n"), F.count("*").alias("k"))
     found = sorted(r.n for r in sizes.collect())
     assert len(found) > 100 and found[1] >= 500_000 and found[-1] <= 1_500_000
+
+
+def test_pages_are_handed_on_in_small_batches(tmp_path):
+    class Files:
+        """Stands for a table of files and gives back the function that would run on it."""
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, read, _):
+            return read
+    _save(tmp_path, {f"AAA{i:03d}": b"x" * 500_000 for i in range(40)})
+    names = pa.RecordBatch.from_pydict({"file_path": [f"/AAA{i:03d}" for i in range(40)], "part": [0] * 40})
+    batches = list(read_files(Files(), str(tmp_path))(iter([names])))
+    assert sum(b.num_rows for b in batches) == 40 and max(b.nbytes for b in batches) < 4_000_000
+
+
+def test_tasks_share_the_folders_below_a_single_one(spark, tmp_path):
+    _save(tmp_path, {f"data/ads/crawl_{i}/w0/AAA{i:03d}": b"x" for i in range(40)})
+    files = list_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.file_path for r in files) == sorted(f"/data/ads/crawl_{i}/w0/AAA{i:03d}" for i in range(40))
+    assert len({r.task for r in files}) > 1

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancyscope.session import checkpoint_root
 from vacancyscope.sources.listings_csv import read_listings
 from vacancyscope.sources.page_archive import archived_pages, list_files, read_files
 from vacancyscope.sources.snapshots import LISTING_FIELDS
@@ -25,8 +24,7 @@ def saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     Tasks list the files and deal them out evenly before they read any. Spark's own reader would give
     a task 32 small files at most, and lists all of them on the driver.
     """
-    checkpoint_root(spark)
-    files = list_files(spark, folder).checkpoint()
+    files = list_files(spark, folder)
     size = files.agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
     tasks = max(4 * spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
     place = folder.rstrip("/")

@@ -12,6 +12,7 @@ Files are listed and read through Arrow's file systems, as Spark skips names tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,29 +24,33 @@ from vacancyscope.session import checkpoint_root
 
 PART_BYTES = 128 << 20
 #: Bytes of pages that a task hands on at a time.
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 2 << 20
 _SCHEMA = "file_path string, modified_at timestamp, content binary, part long"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_path (below ``folder``, from a slash on) and size_bytes of every file, hidden ones too.
 
-    The driver lists the topmost folders, usually one for each crawl; tasks list what is in them.
+    Folders are listed level by level. Tasks share those of a level and hold the files of one folder at a time.
     """
-    system, root = fs.FileSystem.from_uri(folder)
-    top = system.get_file_info(fs.FileSelector(root))
-
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
+        root = root.rstrip("/")
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                found = [f for f in system.get_file_info(fs.FileSelector(path, recursive=True)) if f.is_file]
-                yield pa.RecordBatch.from_arrays([pa.array([f.path[len(root.rstrip("/")):] for f in found], pa.string()),
-                                                  pa.array([f.size for f in found], pa.int64())], names=["file_path", "size_bytes"])
-    folders = spark.createDataFrame([(f.path,) for f in top if not f.is_file], "path string")
-    files = spark.createDataFrame([(f.path[len(root.rstrip("/")):], f.size) for f in top if f.is_file],
-                                  "file_path string, size_bytes long")
-    return folders.repartition(max(1, len(top))).mapInArrow(listed, "file_path string, size_bytes long").union(files)
+            for path in batch["file_path"].to_pylist():
+                found = [f for f in system.get_file_info(fs.FileSelector(root + path or "/")) if f.is_file or f.type == fs.FileType.Directory]
+                yield pa.RecordBatch.from_arrays([pa.array([f.path[len(root):] for f in found], pa.string()),
+                                                  pa.array([f.size for f in found], pa.int64()),
+                                                  pa.array([f.is_file for f in found], pa.bool_())], names=["file_path", "size_bytes", "is_file"])
+    checkpoint_root(spark)
+    files, folders, n = [], spark.createDataFrame([("",)], "file_path string"), 1
+    while n:
+        tasks = min(n, 4 * spark.sparkContext.defaultParallelism)
+        level = folders.repartition(tasks).mapInArrow(listed, "file_path string, size_bytes long, is_file boolean").checkpoint()
+        files.append(level.where("is_file").select("file_path", "size_bytes"))
+        folders = level.where("not is_file").select("file_path")
+        n = folders.count()
+    return reduce(DataFrame.union, files)
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
