@@ -11,6 +11,7 @@ import os
 import pytest
 
 from vacancyscope.operators import extract
+from vacancyscope.plans import advert_jobs
 from vacancyscope.sources.tables import advert_files, read_markers
 
 ABC123 = """<h1>Research Software Engineer</h1>
@@ -184,3 +185,7 @@ def _python_steps(rows):
 def test_titles_are_read_from_few_pages_at_a_time(spark, small):
     # Spark hands an Arrow function thousands of pages at once, and a plain one a hundred.
     assert _python_steps(extract.extract_title(advert_files(spark, small))) == {"BatchEvalPython"}
+
+
+def test_dates_of_late_arrivals_are_read_from_few_pages_at_a_time(spark, small):
+    assert _python_steps(advert_jobs.late_arrivals(spark, small)) == {"BatchEvalPython"}
