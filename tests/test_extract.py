@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from vacancyscope.operators import extract
+from vacancyscope.operators import extract, learn
 from vacancyscope.plans import advert_jobs
 from vacancyscope.sources.tables import advert_files, read_markers
 
@@ -189,3 +189,8 @@ def test_titles_are_read_from_few_pages_at_a_time(spark, small):
 
 def test_dates_of_late_arrivals_are_read_from_few_pages_at_a_time(spark, small):
     assert _python_steps(advert_jobs.late_arrivals(spark, small)) == {"BatchEvalPython"}
+
+
+def test_adverts_for_the_salary_model_are_read_from_few_pages_at_a_time(spark, small, monkeypatch):
+    monkeypatch.setattr(learn, "salary_regressor", lambda adverts: adverts)
+    assert _python_steps(advert_jobs.salary_model(spark, small)) == {"BatchEvalPython"}
